@@ -120,10 +120,15 @@ def _latest(records: DataFrame, key: str, values: list[str]) -> DataFrame:
     return records.groupBy(key).agg(pick).select(key, *[F.col("_w." + v).alias(v) for v in values])
 
 
-def parse_nodes(lines: DataFrame) -> DataFrame:
-    """One typed node per eid over all pages, the latest fetch winning."""
+def parse_nodes(lines: DataFrame, with_fetch_time: bool = False) -> DataFrame:
+    """One typed node per eid over all pages, the latest fetch winning.
+
+    ``with_fetch_time`` also returns the winning page's ``fetched_at``, which later merges
+    of further pages compare against.
+    """
     kept = node_records(lines).filter(F.col("reject").isNull())
-    return _latest(kept, "eid", ["name", "type", "w", "formated_name", "page_id"])
+    values = ["name", "type", "w", "formated_name", "page_id"] + (["fetched_at"] if with_fetch_time else [])
+    return _latest(kept, "eid", values)
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
