@@ -38,8 +38,12 @@ def clean_nodes(terms: DataFrame) -> DataFrame:
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
-    """One row per ``rid``; repeated deliveries of a link are identical rows."""
-    return links.select(*EDGE_COLUMNS).dropDuplicates(["rid"])
+    """One row per ``rid``; repeated deliveries of a link are identical rows.
+
+    Because repeats are whole-row copies, a hash-based ``distinct`` collapses them with
+    map-side combining and no sort.
+    """
+    return links.select(*EDGE_COLUMNS).distinct()
 
 
 def clean_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -110,14 +114,32 @@ def candidate_key() -> Column:
     return F.struct(wkey.alias("k_w"), F.col("node2").alias("k_node2"), F.col("rid").alias("k_rid"))
 
 
-def rank_edges(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
+# Longest candidate list ranked inside one task. Lists up to this size are ranked by a
+# window over (node1, type); a graph with a longer list is ranked by range pieces.
+RANK_WINDOW_LIMIT = 2_000_000
+
+
+def rank_edges(edges: DataFrame, rank_col: str = "rank", window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
     """Rank each ``(node1, type)`` list of edges by ``candidate_order``, 1..n without gaps.
 
-    A hub term may own a large share of all edges, so the ranking never gathers one list
-    into one task. The edges are range-partitioned on the full order (the sampled bounds
-    split a hot list over many partitions) and sorted in each partition. A list cut by the
-    partition bounds falls into pieces, one per partition; a row's rank is its position
-    in its piece plus the sizes of the pieces of its list held by earlier partitions.
+    The longest list is measured first (map-side partial counts, one row to the driver).
+    When every list fits ``window_limit`` a window over ``(node1, type)`` ranks them; else
+    ``rank_edges_by_range`` does, which never gathers one list in one task.
+    """
+    longest = edges.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if longest <= window_limit:
+        w = Window.partitionBy("node1", "type").orderBy(*candidate_order())
+        return edges.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    return rank_edges_by_range(edges, rank_col)
+
+
+def rank_edges_by_range(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """Rank candidate lists of any length without gathering one list into one task.
+
+    The edges are range-partitioned on the full order (the sampled bounds split a hot
+    list over many partitions) and sorted in each partition. A list cut by the partition
+    bounds falls into pieces, one per partition; a row's rank is its position in its
+    piece plus the sizes of the pieces of its list held by earlier partitions.
 
     The numbered partitions are checkpointed, so both the rows and the piece sizes come
     from one fixed partitioning, whatever the runtime re-planning does.
@@ -153,6 +175,18 @@ def candidate_table(graph: Graph) -> DataFrame:
     return rank_edges(named_edges(graph))
 
 
+def named_clean_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Clean edges with their target name, joining each endpoint once: ``rid, node1, type, node2, w, name2``."""
+    sources = nodes.select(F.col("eid").alias("node1"))
+    targets = nodes.select(F.col("eid").alias("node2"), F.col("name").alias("name2"))
+    return (
+        distinct_links(links)
+        .join(sources, "node1", "left_semi")
+        .join(targets, "node2")
+        .select("rid", "node1", "type", "node2", "w", "name2")
+    )
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """Number of edges per ``(node1, type)``; map-side partial counts keep hubs cheap."""
     return edges.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("out_n"))

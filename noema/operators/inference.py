@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noema import catalog
+from noema import catalog, session
 from noema.functions import text
 from noema.operators import graph as g
 
@@ -42,7 +42,8 @@ def validate_questions(questions: DataFrame) -> DataFrame:
     ``status`` is ``invalid_relation`` when the relation is not exactly one of the
     catalogue names, else ``invalid_mode`` when the mode is not 1, 2 or 3, else ``valid``.
     """
-    q = questions.dropDuplicates(["qid"])
+    # Redelivered questions are whole-row copies, so a hash-based distinct collapses them.
+    q = questions.select("qid", "term_a", "relation", "term_b", "mode").distinct()
     rel_id = catalog.relation_id(F.col("relation"))
     mode_ok = F.col("mode").isNotNull() & F.col("mode").isin(1, 2, 3)
     return q.withColumn("rel_id", rel_id).withColumn(
@@ -197,7 +198,8 @@ def answer_questions(
     if min_weight is not None:
         kept = cands.drop("rank").filter(F.col("w") >= F.lit(min_weight))
         cands = g.rank_edges(kept)
-    prepared = prepare_questions(nodes, questions, invert_has_part)
+    # The prepared questions feed both the search and the final join back: pin them once.
+    prepared = session.pin(prepare_questions(nodes, questions, invert_has_part))
     problems = problems_of(prepared)
 
     if max_candidates is None:
@@ -251,7 +253,7 @@ def all_proofs(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> Data
     """
     prepared = prepare_questions(nodes, questions)
     problems = problems_of(prepared)
-    proofs = proving_candidates(nodes, cands, problems).dropDuplicates([*PROBLEM, "rid"])
+    proofs = proving_candidates(nodes, cands, problems).distinct()
     support = cands.groupBy(
         F.col("node1").alias("node2"), F.col("type").alias("_r"), F.col("name2").alias("_b")
     ).agg(F.count(F.lit(1)).alias("support"))

@@ -37,7 +37,7 @@ def resolve_terms(nodes: DataFrame, questions: DataFrame) -> DataFrame:
 
 def question_dedupe(questions: DataFrame) -> DataFrame:
     """Identical questions asked several times: asks, first qid and time, distinct sessions."""
-    once = questions.dropDuplicates(["qid"])
+    once = questions.distinct()
     return once.groupBy("term_a", "relation", "term_b", "mode").agg(
         F.count(F.lit(1)).alias("asks"),
         F.min("qid").alias("first_qid"),

@@ -16,10 +16,7 @@ from noema import catalog, session
 from noema.operators import inference as inf
 
 
-def _pin(df: DataFrame) -> DataFrame:
-    """Materialize one round's state in the checkpoint folder and cut its lineage."""
-    session.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_pin = session.pin
 
 
 def positive(edges: DataFrame, rel: int) -> DataFrame:

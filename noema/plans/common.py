@@ -20,10 +20,10 @@ def load_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     Every inference step reads these two tables; writing them to the shared folder keeps
     the cleaning, naming and ranking of the edges from being recomputed per branch.
     """
-    graph = load_graph(spark, tables_dir)
     base = output_dir(spark, "graph")
-    nodes = write_table(graph.nodes, f"{base}/nodes")
-    cands = write_table(g.candidate_table(g.Graph(nodes, graph.edges)), f"{base}/candidates")
+    nodes = write_table(g.clean_nodes(t.terms(spark, tables_dir)), f"{base}/nodes")
+    named = write_table(g.named_clean_edges(t.links(spark, tables_dir), nodes), f"{base}/named_edges")
+    cands = write_table(g.rank_edges(named), f"{base}/candidates")
     return nodes, cands
 
 

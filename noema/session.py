@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for this library should carry; a cluster sets its own sizes.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -49,3 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured or f"{shared_dir(spark)}/checkpoints")
         current = sc.getCheckpointDir()
     return current
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, or one round of
+    an iterative job feeds the next, so it is computed once and survives executor loss.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

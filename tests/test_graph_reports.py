@@ -89,3 +89,15 @@ def test_heavy_hitters_bounds(spark, copy):
     for x, c in counts.items():
         if c > twentieth + 0.002 * n:
             assert x in got
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_range_ranking_equals_window_ranking(spark, copy):
+    from noema.operators import graph as g
+    from noema.plans.common import load_graph
+
+    named = g.named_edges(load_graph(spark, tables(copy)))
+    by_window = g.rank_edges(named, window_limit=10**12)
+    by_range = g.rank_edges(named, window_limit=0)
+    cols = ["rid", "rank"]
+    assert sorted(map(tuple, by_window.select(*cols).collect())) == sorted(map(tuple, by_range.select(*cols).collect()))
