@@ -187,6 +187,29 @@ def named_clean_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """Small per-graph tables the answer search reads next to the candidate table.
+
+    ``names``: ``name, eid, homonyms`` (smallest eid per exact name); ``out_degree``:
+    ``node1, type, out_n``; ``in_degree``: ``type, name2, in_n`` (edges into nodes of
+    that name). Built once per graph, they spare every question batch two aggregations
+    over the whole candidate table.
+    """
+
+    names: DataFrame
+    out_degree: DataFrame
+    in_degree: DataFrame
+
+
+def search_index(nodes: DataFrame, cands: DataFrame) -> SearchIndex:
+    return SearchIndex(
+        names=name_index(nodes),
+        out_degree=cands.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("out_n")),
+        in_degree=cands.groupBy("type", "name2").agg(F.count(F.lit(1)).alias("in_n")),
+    )
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """Number of edges per ``(node1, type)``; map-side partial counts keep hubs cheap."""
     return edges.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("out_n"))

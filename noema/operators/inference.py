@@ -67,7 +67,9 @@ def _search_terms(invert_has_part: bool) -> tuple[Column, Column, Column]:
     )
 
 
-def prepare_questions(nodes: DataFrame, questions: DataFrame, invert_has_part: bool = False) -> DataFrame:
+def prepare_questions(
+    nodes: DataFrame, questions: DataFrame, invert_has_part: bool = False, names: DataFrame | None = None
+) -> DataFrame:
     """Validated questions with the search start resolved to a node.
 
     Adds ``_src``/``_dst`` (search-from and search-to terms), ``_inverted``, ``rel_id``,
@@ -78,7 +80,7 @@ def prepare_questions(nodes: DataFrame, questions: DataFrame, invert_has_part: b
     v = validate_questions(questions).withColumnRenamed("status", "_status0")
     v = v.withColumn("_src", src).withColumn("_dst", dst).withColumn("_inverted", inverted)
     v = v.withColumn("_h", catalog.first_hop_relation(F.col("mode"), F.col("rel_id")))
-    ix = g.name_index(nodes).select(F.col("name").alias("_src"), F.col("eid").alias("_a"))
+    ix = (names if names is not None else g.name_index(nodes)).select(F.col("name").alias("_src"), F.col("eid").alias("_a"))
     # Only valid questions need a lookup; rejected ones keep a NULL node.
     looked = v.join(ix, "_src", "left")
     return looked.withColumn("_a", F.when(F.col("_status0") == catalog.VALID, F.col("_a")))
@@ -104,7 +106,9 @@ def _candidate_rows(first_hop: DataFrame) -> DataFrame:
     )
 
 
-def proving_candidates(nodes: DataFrame, cands: DataFrame, problems: DataFrame) -> DataFrame:
+def proving_candidates(
+    nodes: DataFrame, cands: DataFrame, problems: DataFrame, index: g.SearchIndex | None = None
+) -> DataFrame:
     """Every first-hop edge that proves its problem.
 
     ``cands`` is the candidate table (``graph.candidate_table``). Columns: the problem
@@ -112,9 +116,10 @@ def proving_candidates(nodes: DataFrame, cands: DataFrame, problems: DataFrame)
     searched from the side with fewer rows (see the module notes).
     """
     en = cands
-    out_deg = en.groupBy(F.col("node1").alias("_a"), F.col("type").alias("_h")).agg(F.count(F.lit(1)).alias("_out"))
-    in_deg = en.groupBy(F.col("type").alias("_r"), F.col("name2").alias("_b")).agg(F.count(F.lit(1)).alias("_in"))
-    homonyms = g.name_index(nodes).select(F.col("name").alias("_b"), F.col("homonyms").alias("_hom"))
+    ix = index if index is not None else g.search_index(nodes, cands)
+    out_deg = ix.out_degree.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), F.col("out_n").alias("_out"))
+    in_deg = ix.in_degree.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), F.col("in_n").alias("_in"))
+    homonyms = ix.names.select(F.col("name").alias("_b"), F.col("homonyms").alias("_hom"))
     sized = (
         problems.join(out_deg, ["_a", "_h"], "left")
         .join(in_deg, ["_r", "_b"], "left")
@@ -185,6 +190,7 @@ def answer_questions(
     max_candidates: int | None = None,
     min_weight: int | None = None,
     invert_has_part: bool = False,
+    index: g.SearchIndex | None = None,
 ) -> DataFrame:
     """One answer row per distinct qid (columns ``ANSWER_COLUMNS``).
 
@@ -193,17 +199,20 @@ def answer_questions(
     best-ranked candidates and sets ``truncated`` on ``no`` answers that left candidates
     untried; ``min_weight`` drops edges with NULL weight or a weight below it from both
     hops and ranks the rest again; ``invert_has_part`` searches transitive r_has_part
-    questions from B towards A.
+    questions from B towards A. ``index`` is the graph's ``SearchIndex`` when it has been
+    built already (it is rebuilt when ``min_weight`` changes the edges).
     """
     if min_weight is not None:
         kept = cands.drop("rank").filter(F.col("w") >= F.lit(min_weight))
         cands = g.rank_edges(kept)
+        index = None
+    names = index.names if index is not None else None
     # The prepared questions feed both the search and the final join back: pin them once.
-    prepared = session.pin(prepare_questions(nodes, questions, invert_has_part))
+    prepared = session.pin(prepare_questions(nodes, questions, invert_has_part, names))
     problems = problems_of(prepared)
 
     if max_candidates is None:
-        proofs = proving_candidates(nodes, cands, problems)
+        proofs = proving_candidates(nodes, cands, problems, index)
         overflow = None
     else:
         proofs = capped_candidates(cands, problems, max_candidates)

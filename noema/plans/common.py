@@ -27,6 +27,19 @@ def load_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return nodes, cands
 
 
+def load_search_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, g.SearchIndex]:
+    """``load_candidates`` plus the graph's search index, each written once."""
+    nodes, cands = load_candidates(spark, tables_dir)
+    base = output_dir(spark, "search_index")
+    ix = g.search_index(nodes, cands)
+    index = g.SearchIndex(
+        names=write_table(ix.names, f"{base}/names"),
+        out_degree=write_table(ix.out_degree, f"{base}/out_degree"),
+        in_degree=write_table(ix.in_degree, f"{base}/in_degree"),
+    )
+    return nodes, cands, index
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from noema.operators import graph as g
 from noema.operators import inference as inf
 from noema.sources import tables as t
 
@@ -44,11 +45,15 @@ def start_answer_stream(
     sink_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    index: g.SearchIndex | None = None,
 ) -> StreamingQuery:
-    """Answer every question file available now, then stop; resumable from ``checkpoint_dir``."""
+    """Answer every question file available now, then stop; resumable from ``checkpoint_dir``.
+
+    ``index`` is the graph's search index, built once for all micro-batches.
+    """
 
     def answer_batch(batch: DataFrame, epoch: int) -> None:
-        answers = inf.answer_questions(nodes, cands, batch)
+        answers = inf.answer_questions(nodes, cands, batch, index=index)
         asked = batch.select("qid", "asked_at")
         answers.join(asked, "qid").write.mode("overwrite").parquet(_epoch_path(sink_dir, epoch))
 
@@ -74,6 +79,7 @@ def start_hourly_counts(
     sink_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    index: g.SearchIndex | None = None,
 ) -> StreamingQuery:
     """Count answered questions per hour of asking and status, each qid once.
 
@@ -82,7 +88,7 @@ def start_hourly_counts(
     """
 
     def count_batch(batch: DataFrame, epoch: int) -> None:
-        answers = inf.answer_questions(nodes, cands, batch).join(batch.select("qid", "asked_at"), "qid")
+        answers = inf.answer_questions(nodes, cands, batch, index=index).join(batch.select("qid", "asked_at"), "qid")
         counts = answers.groupBy(F.window("asked_at", "1 hour").start.alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("questions")
         )
