@@ -40,8 +40,11 @@ def load_search_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return nodes, cands, index
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
+
+    Jobs write to fresh run folders (``output_dir``), so an existing path is an error
+    rather than something to replace.
 
     Reading the written table back cuts the lineage: later steps start from files in the
     shared folder, not from a recomputation that a lost executor would force.

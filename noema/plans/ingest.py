@@ -207,9 +207,9 @@ EDGE_DDL = "rid BIGINT, node1 BIGINT, node2 BIGINT, type INT, w INT"
 
 
 def write_graph(nodes: DataFrame, edges: DataFrame, path: str, fmt: str) -> None:
-    """Save the graph as Parquet or as ';'-separated text with a header."""
+    """Save the graph as Parquet or as ';'-separated text with a header, under a new ``path``."""
     for name, df in (("nodes", nodes), ("edges", edges)):
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if fmt == "text":
             writer.options(**TEXT_OPTIONS).csv(f"{path}/{name}")
         else:

@@ -2,10 +2,10 @@
 
 Questions land as Parquet files in a folder. A Structured Streaming query reads them in
 file order, drops redelivered qids with its state store (kept across restarts by the
-checkpoint), answers each micro-batch against the static graph, and writes the batch's
-answers to its own folder of the sink named by the batch id. A replayed batch therefore
-overwrites what it wrote before instead of adding to it, so the sink holds every qid
-exactly once however often the query is stopped and restarted.
+checkpoint), answers each micro-batch against the static graph, and commits the batch's
+answers to the sink under its batch id (``commits.BatchLog``). A replayed batch that was
+committed before is not written again, so the sink holds every qid exactly once however
+often the query is stopped and restarted.
 
 No watermark is used: a question is answered however late it arrives, so the dedupe
 state keeps every qid seen. On a cluster the RocksDB state store provider keeps that
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from noema.operators import graph as g
 from noema.operators import inference as inf
 from noema.sources import tables as t
+from noema.streaming.commits import BatchLog
 
 QUESTION_DDL = ", ".join(f"{c} {t.TYPES['questions'][c]}" for c in t.COLUMNS["questions"])
 
@@ -33,10 +34,6 @@ def question_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir).dropDuplicates(["qid"])
 
 
-def _epoch_path(sink_dir: str, epoch: int) -> str:
-    return f"{sink_dir}/batch={epoch}"
-
-
 def start_answer_stream(
     spark: SparkSession,
     source_dir: str,
@@ -55,7 +52,7 @@ def start_answer_stream(
     def answer_batch(batch: DataFrame, epoch: int) -> None:
         answers = inf.answer_questions(nodes, cands, batch, index=index)
         asked = batch.select("qid", "asked_at")
-        answers.join(asked, "qid").write.mode("overwrite").parquet(_epoch_path(sink_dir, epoch))
+        BatchLog(spark, sink_dir).write({"answers": answers.join(asked, "qid")}, epoch)
 
     return (
         question_stream(spark, source_dir, files_per_batch)
@@ -67,8 +64,8 @@ def start_answer_stream(
 
 
 def read_answers(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The answers written so far, one row per qid."""
-    return spark.read.parquet(sink_dir).drop("batch")
+    """The answers committed so far, one row per qid."""
+    return BatchLog(spark, sink_dir).read("answers")
 
 
 def start_hourly_counts(
@@ -92,7 +89,7 @@ def start_hourly_counts(
         counts = answers.groupBy(F.window("asked_at", "1 hour").start.alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("questions")
         )
-        counts.write.mode("overwrite").parquet(_epoch_path(sink_dir, epoch))
+        BatchLog(spark, sink_dir).write({"counts": counts}, epoch)
 
     return (
         question_stream(spark, source_dir, files_per_batch)
@@ -106,7 +103,8 @@ def start_hourly_counts(
 def read_hourly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Questions per (hour, status) over every batch written so far."""
     return (
-        spark.read.parquet(sink_dir)
+        BatchLog(spark, sink_dir)
+        .read("counts")
         .groupBy("window_start", "status")
         .agg(F.sum("questions").cast("bigint").alias("questions"))
     )
