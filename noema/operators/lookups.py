@@ -123,3 +123,68 @@ def suggest_terms(nodes: DataFrame, answers: DataFrame) -> DataFrame:
     )
     keyed = nodes.select("eid", "name", text.fold(F.col("name")).alias("_key"))
     return unknown.join(keyed, "_key").select("qid", "term_a", "eid", "name")
+
+
+def homonym_answers(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each valid question whose term_a names several nodes, answered once per such node.
+
+    One row per (qid, eid): ``status`` ('yes' or 'no'), ``proof``, ``via``, ``via_rank``,
+    and ``agrees``, true when the answer equals the one from the smallest eid (the node
+    the question resolves to), so it shows where that choice hides a different answer.
+    """
+    v = inf.validate_questions(questions).filter(F.col("status") == catalog.VALID)
+    counts = g.name_index(nodes).filter(F.col("homonyms") >= 2).select(F.col("name").alias("term_a"))
+    per_node = (
+        v.join(counts, "term_a", "left_semi")
+        .join(nodes.select(F.col("name").alias("term_a"), F.col("eid").alias("_a")), "term_a")
+        .withColumn("_h", catalog.first_hop_relation(F.col("mode"), F.col("rel_id")))
+        .select("qid", "_a", "_h", F.col("rel_id").alias("_r"), F.col("term_b").alias("_b"))
+    )
+    problems = per_node.filter(F.col("_b").isNotNull()).select(*inf.PROBLEM).distinct()
+    best = inf.best_proofs(inf.proving_candidates(nodes, cands, problems))
+    answered = per_node.join(best, inf.PROBLEM, "left").select(
+        "qid", F.col("_a").alias("eid"),
+        F.when(F.col("via_rid").isNotNull(), F.lit(catalog.YES)).otherwise(F.lit(catalog.NO)).alias("status"),
+        "proof", "via", F.col("via_rank").cast("bigint").alias("via_rank"),
+    )
+    first = answered.groupBy("qid").agg(F.min(F.struct("eid", "status", "via")).alias("_first"))
+    same = (F.col("status") == F.col("_first.status")) & F.col("via").eqNullSafe(F.col("_first.via"))
+    return answered.join(first, "qid").select("qid", "eid", "status", "proof", "via", "via_rank", same.alias("agrees"))
+
+
+def question_hub_load(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per start node of valid questions: the load its questions put on the search.
+
+    ``questions`` (distinct qid), ``searches`` (distinct (A, H, R, B)), ``list_rows``
+    (rows read if every search expanded A's candidate list) and ``searched_rows`` (rows
+    read when each search walks the smaller of A's list and B's in-list).
+    """
+    prepared = _valid_resolved(nodes, questions)
+    ix = g.search_index(nodes, cands)
+    searches = prepared.filter(F.col("_dst").isNotNull()).select(
+        "_a", "_h", F.col("rel_id").alias("_r"), F.col("_dst").alias("_b")
+    ).distinct()
+    sized = (
+        searches.join(ix.out_degree.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), "out_n"), ["_a", "_h"], "left")
+        .join(ix.in_degree.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), "in_n"), ["_r", "_b"], "left")
+        .join(ix.names.select(F.col("name").alias("_b"), "homonyms"), "_b", "left")
+        .select(
+            "_a",
+            F.coalesce("out_n", F.lit(0)).alias("_out"),
+            (F.coalesce("in_n", F.lit(0)) + F.coalesce("homonyms", F.lit(0))).alias("_back"),
+        )
+        .groupBy("_a")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.sum("_out").alias("list_rows"),
+            F.sum(F.least("_out", "_back")).alias("searched_rows"),
+        )
+    )
+    asked = prepared.groupBy("_a").agg(F.count(F.lit(1)).alias("questions"))
+    names = nodes.select(F.col("eid").alias("_a"), "name")
+    return asked.join(sized, "_a", "left").join(names, "_a").select(
+        F.col("_a").alias("eid"), "name", F.col("questions").cast("bigint"),
+        F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches"),
+        F.coalesce("list_rows", F.lit(0)).cast("bigint").alias("list_rows"),
+        F.coalesce("searched_rows", F.lit(0)).cast("bigint").alias("searched_rows"),
+    )

@@ -442,3 +442,63 @@ p AS (
 )
 SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY node1, node2, type ORDER BY w DESC NULLS LAST, derived_from) = 1
 """
+
+
+def homonym_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions on shared names, answered once per node carrying the name."""
+    nodes, cands = load_candidates(spark, tables_dir)
+    return lookups.homonym_answers(nodes, cands, t.questions(spark, tables_dir))
+
+
+def question_hub_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per start term, the questions, searches and candidate rows its questions cost."""
+    nodes, cands = load_candidates(spark, tables_dir)
+    return lookups.question_hub_load(nodes, cands, t.questions(spark, tables_dir))
+
+
+HOMONYM_ANSWERS_SQL = "WITH " + GRAPH_SQL + """,
+q AS (
+  SELECT DISTINCT q.qid, q.term_a, q.term_b, c.rel_id, CASE WHEN q.mode = 1 THEN 6 WHEN q.mode = 2 THEN 8 ELSE c.rel_id END AS h
+  FROM questions q JOIN catalogue c ON c.relation = q.relation WHERE q.mode IN (1, 2, 3)
+),
+per_node AS (
+  SELECT q.*, n.eid FROM q JOIN nodes n ON n.name = q.term_a
+  WHERE (SELECT count(*) FROM nodes m WHERE m.name = q.term_a) >= 2
+),
+proofs AS (
+  SELECT p.qid, p.eid, r.rk, r.name2, CASE WHEN r.name2 = p.term_b THEN 'direct' ELSE 'two_hop' END AS proof
+  FROM per_node p JOIN ranked r ON r.node1 = p.eid AND r.type = p.h
+  WHERE r.name2 = p.term_b OR EXISTS (
+    SELECT 1 FROM ranked r2 WHERE r2.node1 = r.node2 AND r2.type = p.rel_id AND r2.name2 = p.term_b)
+  QUALIFY row_number() OVER (PARTITION BY p.qid, p.eid ORDER BY r.rk) = 1
+),
+answered AS (
+  SELECT p.qid, p.eid, CASE WHEN b.qid IS NULL THEN 'no' ELSE 'yes' END AS status, b.proof, b.name2 AS via,
+         CAST(b.rk AS BIGINT) AS via_rank
+  FROM per_node p LEFT JOIN proofs b ON b.qid = p.qid AND b.eid = p.eid
+)
+SELECT a.*, (a.status = f.status AND a.via IS NOT DISTINCT FROM f.via) AS agrees
+FROM answered a JOIN (SELECT * FROM answered QUALIFY row_number() OVER (PARTITION BY qid ORDER BY eid) = 1) f ON f.qid = a.qid
+"""
+
+QUESTION_HUB_LOAD_SQL = "WITH " + GRAPH_SQL + """,
+q AS (
+  SELECT DISTINCT q.qid, q.term_b, c.rel_id AS r, CASE WHEN q.mode = 1 THEN 6 WHEN q.mode = 2 THEN 8 ELSE c.rel_id END AS h,
+         (SELECT min(eid) FROM nodes n WHERE n.name = q.term_a) AS a
+  FROM questions q JOIN catalogue c ON c.relation = q.relation WHERE q.mode IN (1, 2, 3)
+),
+s AS (
+  SELECT DISTINCT a, h, r, term_b AS b FROM q WHERE a IS NOT NULL AND term_b IS NOT NULL
+),
+sized AS (
+  SELECT a,
+    (SELECT count(*) FROM edges e WHERE e.node1 = s.a AND e.type = s.h) AS o,
+    (SELECT count(*) FROM ranked e WHERE e.type = s.r AND e.name2 = s.b) + (SELECT count(*) FROM nodes n WHERE n.name = s.b) AS i
+  FROM s
+)
+SELECT n.eid, n.name, (SELECT count(*) FROM q WHERE q.a = n.eid) AS questions,
+  coalesce((SELECT count(*) FROM sized WHERE sized.a = n.eid), 0) AS searches,
+  coalesce((SELECT sum(o) FROM sized WHERE sized.a = n.eid), 0) AS list_rows,
+  coalesce((SELECT sum(least(o, i)) FROM sized WHERE sized.a = n.eid), 0) AS searched_rows
+FROM nodes n WHERE n.eid IN (SELECT a FROM q)
+"""

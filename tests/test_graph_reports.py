@@ -101,3 +101,13 @@ def test_range_ranking_equals_window_ranking(spark, copy):
     by_range = g.rank_edges(named, window_limit=0)
     cols = ["rid", "rank"]
     assert sorted(map(tuple, by_window.select(*cols).collect())) == sorted(map(tuple, by_range.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("homonym_answers", jobs.HOMONYM_ANSWERS_SQL),
+    ("question_hub_load", jobs.QUESTION_HUB_LOAD_SQL),
+])
+def test_added_reports_match_sql(spark, copy, name, sql):
+    d = tables(copy)
+    assert_same(getattr(jobs, name)(spark, d), sql, d)
