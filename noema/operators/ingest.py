@@ -18,15 +18,17 @@ BULK_SNAPSHOT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 BULK_SNAPSHOT_SECONDS = calendar.timegm(BULK_SNAPSHOT.utctimetuple())
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
+def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFrame:
     """One audit row per page: outcome and the rows it yields.
 
     ``outcome`` is the first that applies of ``bad_encoding``, ``server_error``,
     ``no_code``, ``empty`` (no node or edge data line) and ``parsed``. ``nodes_kept``,
-    ``edges_kept`` and ``lines_dropped`` count the page's own data lines.
+    ``edges_kept`` and ``lines_dropped`` count the page's own data lines. ``payloads``
+    may be given when the pages were extracted already.
     """
     scanned = dumps.scan_dumps(pages)
-    payloads = dumps.extract_payload(scanned)
+    if payloads is None:
+        payloads = dumps.extract_payload(scanned)
     nodes = parsing.node_records(parsing.node_lines(payloads))
     edges = parsing.edge_records(parsing.edge_lines(payloads))
     counts = (

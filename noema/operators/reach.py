@@ -31,6 +31,7 @@ def bounded_closure(arcs: DataFrame, sources: DataFrame, max_hops: int) -> DataF
     itself is never reported, even when a cycle leads back to it.
     """
     frontier = sources.select("src", F.col("src").alias("node")).distinct()
+    arcs = _pin(arcs.repartition("node1"))
     reached = None
     for hop in range(1, max_hops + 1):
         step = (
@@ -93,27 +94,33 @@ def deep_transitive_answers(nodes: DataFrame, cands: DataFrame, questions: DataF
         (F.col("_status0") == catalog.VALID) & (F.col("mode") == catalog.MODE_TRANSITIVE) & F.col("_a").isNotNull()
     ).select("qid", F.col("_a").alias("src"), F.col("rel_id").alias("_r"), F.col("term_b").alias("_b"))
     problems = asked.filter(F.col("_b").isNotNull()).select("src", "_r", "_b").distinct()
-    arcs = cands.select(F.col("node1").alias("node"), F.col("type").alias("_r"), F.col("node2").alias("next")).distinct()
+    # The arcs of the asked relations, pinned once and partitioned on the join key, so each
+    # round shuffles only its frontier.
+    arcs = _pin(
+        cands.select(F.col("node1").alias("node"), F.col("type").alias("_r"), F.col("node2").alias("next"))
+        .join(problems.select("_r").distinct(), "_r", "left_semi")
+        .distinct()
+        .repartition("node", "_r")
+    )
     names = nodes.select(F.col("eid").alias("node"), F.col("name").alias("_b"))
 
     pending = _pin(problems)
-    frontier = _pin(pending.select("src", "_r").distinct().withColumn("node", F.col("src")))
-    visited = None
-    found = None
+    frontier = pending.select("src", "_r").distinct().withColumn("node", F.col("src"))
+    steps: list[DataFrame] = []
+    hits_by_hop: list[DataFrame] = []
     hop = 0
     while True:
         hop += 1
-        step = (
-            frontier.join(arcs, ["node", "_r"])
-            .select("src", "_r", F.col("next").alias("node"))
-            .distinct()
-        )
-        if visited is not None:
+        step = frontier.join(arcs, ["node", "_r"]).select("src", "_r", F.col("next").alias("node")).distinct()
+        if steps:
+            visited = steps[0]
+            for earlier in steps[1:]:
+                visited = visited.union(earlier)
             step = step.join(visited, ["src", "_r", "node"], "left_anti")
         step = _pin(step)
         if step.isEmpty():
             break
-        visited = step if visited is None else _pin(visited.unionByName(step))
+        steps.append(step)
         hits = (
             step.join(names, "node")
             .join(pending, ["src", "_r", "_b"], "left_semi")
@@ -121,15 +128,15 @@ def deep_transitive_answers(nodes: DataFrame, cands: DataFrame, questions: DataF
             .distinct()
             .withColumn("hops", F.lit(hop))
         )
-        hits = _pin(hits)
-        found = hits if found is None else _pin(found.unionByName(hits))
+        hits_by_hop.append(hits)
+        # Searches whose questions are all answered stop expanding.
         pending = _pin(pending.join(hits, ["src", "_r", "_b"], "left_anti"))
-        live = pending.select("src", "_r").distinct()
-        frontier = _pin(step.join(live, ["src", "_r"], "left_semi"))
+        frontier = step.join(pending.select("src", "_r").distinct(), ["src", "_r"], "left_semi")
         if frontier.isEmpty():
             break
-    if found is None:
-        found = problems.withColumn("hops", F.lit(None).cast("int")).limit(0)
+    found = problems.withColumn("hops", F.lit(None).cast("int")).limit(0)
+    for hits in hits_by_hop:
+        found = found.unionByName(hits)
     return asked.join(found, ["src", "_r", "_b"], "left").select(
         "qid", F.col("hops").isNotNull().alias("reachable"), F.col("hops").cast("int")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noema import session
 from noema.operators import graph as g
 from noema.operators import inference as inf
 from noema.operators import ingest, parsing
@@ -70,9 +71,10 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, base: str) -> dict[str,
     Writes ``pages`` (audit), ``nodes``, ``edges``, ``missing_terms``, ``ingested`` and
     ``quarantine`` (undecodable pages with their bodies).
     """
-    payloads = dumps.extract_payload(dumps.scan_dumps(pages))
+    # Decoding and extraction feed every table below: pin the payloads once.
+    payloads = session.pin(dumps.extract_payload(dumps.scan_dumps(pages)))
     out = {
-        "pages": write_table(ingest.page_outcomes(pages), f"{base}/pages"),
+        "pages": write_table(ingest.page_outcomes(pages, payloads), f"{base}/pages"),
         "nodes": write_table(parsing.parse_nodes(parsing.node_lines(payloads)), f"{base}/nodes"),
         "edges": write_table(parsing.parse_edges(parsing.edge_lines(payloads)), f"{base}/edges"),
         "missing_terms": write_table(parsing.find_missing_terms(pages), f"{base}/missing_terms"),
