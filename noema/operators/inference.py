@@ -279,3 +279,23 @@ def all_proofs(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> Data
         "proof",
         F.coalesce(F.col("support"), F.lit(0)).cast("bigint").alias("support"),
     )
+
+
+def infer_deductive(nodes: DataFrame, cands: DataFrame, questions: DataFrame, **options) -> DataFrame:
+    """Deduction questions only: A inherits R from one of its generics (first hop r_isa)."""
+    return answer_questions(nodes, cands, questions.filter(F.col("mode") == catalog.MODE_DEDUCTION), **options)
+
+
+def infer_inductive(nodes: DataFrame, cands: DataFrame, questions: DataFrame, **options) -> DataFrame:
+    """Induction questions only: A takes R from one of its specifics (first hop r_hypo)."""
+    return answer_questions(nodes, cands, questions.filter(F.col("mode") == catalog.MODE_INDUCTION), **options)
+
+
+def infer_transitive(nodes: DataFrame, cands: DataFrame, questions: DataFrame, **options) -> DataFrame:
+    """Transitive questions only: A R X and X R B."""
+    return answer_questions(nodes, cands, questions.filter(F.col("mode") == catalog.MODE_TRANSITIVE), **options)
+
+
+def infer_part_inverted(nodes: DataFrame, cands: DataFrame, questions: DataFrame, **options) -> DataFrame:
+    """All questions, transitive r_has_part ones searched from B towards A."""
+    return answer_questions(nodes, cands, questions, invert_has_part=True, **options)

@@ -99,6 +99,11 @@ def refresh_missing_terms(empty_marks: DataFrame, pages: DataFrame, terms: DataF
     )
 
 
+def skip_missing(wanted: DataFrame, missing: DataFrame) -> DataFrame:
+    """Drop the wanted terms known not to exist (exact term match)."""
+    return wanted.join(missing.select("term").distinct(), "term", "left_anti")
+
+
 def pending_dumps(nodes: DataFrame, cands: DataFrame, questions: DataFrame, pages: DataFrame, missing: DataFrame) -> DataFrame:
     """The (term, relation) pages still needed to answer every question from pages.
 
@@ -118,11 +123,8 @@ def pending_dumps(nodes: DataFrame, cands: DataFrame, questions: DataFrame, page
     have = ingested_pairs(pages)
     exact = have.filter(F.col("rel_id").isNotNull())
     any_rel = have.filter(F.col("rel_id").isNull()).select("term").distinct()
-    return (
-        wanted.join(exact, ["term", "rel_id"], "left_anti")
-        .join(any_rel, "term", "left_anti")
-        .join(missing.select("term"), "term", "left_anti")
-    )
+    not_ingested = wanted.join(exact, ["term", "rel_id"], "left_anti").join(any_rel, "term", "left_anti")
+    return skip_missing(not_ingested, missing)
 
 
 def known_nodes(terms: DataFrame, page_nodes: DataFrame) -> DataFrame:

@@ -102,8 +102,15 @@ def out_edges(nodes: DataFrame, edges: DataFrame, questions: DataFrame, types: t
     )
 
 
-def neighbourhood(nodes: DataFrame, edges: DataFrame, terms_df: DataFrame) -> DataFrame:
-    """All edges touching each term, outgoing then incoming; a self-loop counts once, as out."""
+def neighbourhood(
+    nodes: DataFrame, edges: DataFrame, terms_df: DataFrame, relation: int | None = None
+) -> DataFrame:
+    """All edges touching each term, outgoing then incoming; a self-loop counts once, as out.
+
+    ``relation`` keeps only edges of that type, as a dump page for one relation shows.
+    """
+    if relation is not None:
+        edges = edges.filter(F.col("type") == relation)
     resolved = g.resolve_terms(nodes, terms_df.select("term").distinct()).filter(F.col("eid").isNotNull())
     r = resolved.select("term", F.col("eid").alias("_eid"))
     outgoing = r.join(edges, F.col("node1") == F.col("_eid")).withColumn("direction", F.lit("out"))

@@ -72,3 +72,31 @@ def extract_payload(scanned: DataFrame) -> DataFrame:
         "page_id", "term", "rel_id", "direction", "fetched_at", "http_status",
         has.alias("has_code"), F.when(has, payload).alias("payload"),
     )
+
+
+# Saved dump files are laid out as <folder>/<term>/<rel>.html, where <rel> is a relation
+# type id, or "all" for a page of every relation; an "-in" suffix marks two-way pages.
+DUMP_FILE = r"/([^/]+)/(all|[0-9]+)(-in)?\.html?$"
+
+
+def read_dump_files(spark, folder: str, charset: str | None = None) -> DataFrame:
+    """Dump pages saved as files under ``folder``, in the columns of the ``dump_pages`` table.
+
+    Files are read with Spark's ``binaryFile`` source, so bodies stay raw bytes until
+    ``scan_dumps`` decodes them; term and relation come from the path, the fetch time from
+    the file's modification time, and ``charset`` (NULL meaning UTF-8) applies to all.
+    Terms in paths are URL-decoded.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = files.filter(F.col("path").rlike(DUMP_FILE))
+    rel = F.regexp_extract("path", DUMP_FILE, 2)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.url_decode(F.regexp_extract("path", DUMP_FILE, 1)).alias("term"),
+        F.when(rel != "all", rel.try_cast("int")).alias("rel_id"),
+        F.when(F.regexp_extract("path", DUMP_FILE, 3) == "-in", F.lit("both")).otherwise(F.lit("out")).alias("direction"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.lit(charset).cast("string").alias("charset"),
+        F.col("content").alias("body"),
+    )

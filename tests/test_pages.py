@@ -93,3 +93,20 @@ def test_graph_roundtrip_keeps_names_and_edges(spark):
         nodes, edges = jobs.read_graph(spark, f"{base}/{fmt}", fmt)
         assert rows(nodes, ["eid", "name"]) == rows(graph.nodes, ["eid", "name"])
         assert rows(edges, ["rid", "node1", "node2", "type", "w"]) == rows(graph.edges, ["rid", "node1", "node2", "type", "w"])
+
+
+def test_dump_files_read_like_the_page_table(spark, tmp_path):
+    from noema.operators import parsing
+    from noema.sources import dumps
+    from test_golden import PAGE
+
+    (tmp_path / "tortue").mkdir()
+    (tmp_path / "tortue" / "6.html").write_bytes(PAGE.encode("utf-8"))
+    (tmp_path / "sacré de birmanie").mkdir()
+    (tmp_path / "sacré de birmanie" / "all-in.html").write_bytes(PAGE.replace("tortue", "chat").encode("latin-1", "replace"))
+    (tmp_path / "notes.txt").write_text("not a page")
+    pages = dumps.read_dump_files(spark, str(tmp_path), charset="ISO-8859-1")
+    got = {(r["term"], r["rel_id"], r["direction"]) for r in pages.collect()}
+    assert got == {("tortue", 6, "out"), ("sacré de birmanie", None, "both")}
+    payloads = dumps.extract_payload(dumps.scan_dumps(pages))
+    assert parsing.parse_edges(parsing.edge_lines(payloads)).count() == 4
