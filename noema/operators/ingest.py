@@ -22,25 +22,28 @@ def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFr
     """One audit row per page: outcome and the rows it yields.
 
     ``outcome`` is the first that applies of ``bad_encoding``, ``server_error``,
-    ``no_code``, ``empty`` (no node or edge data line) and ``parsed``. ``nodes_kept``,
-    ``edges_kept`` and ``lines_dropped`` count the page's own data lines. ``payloads``
-    may be given when the pages were extracted already.
+    ``no_code``, ``empty`` (no node or edge data line) and ``parsed``. ``nodes_kept`` and
+    ``edges_kept`` count the distinct node and edge ids the page itself keeps,
+    ``lines_dropped`` its data lines the parsers drop. ``payloads`` may be given when the
+    pages were extracted already.
     """
     scanned = dumps.scan_dumps(pages)
     if payloads is None:
         payloads = dumps.extract_payload(scanned)
     nodes = parsing.node_records(parsing.node_lines(payloads))
     edges = parsing.edge_records(parsing.edge_lines(payloads))
-    counts = (
-        nodes.select("page_id", F.col("reject").isNull().alias("_kept"), F.lit("node").alias("_sec"))
-        .unionByName(edges.select("page_id", F.col("reject").isNull().alias("_kept"), F.lit("edge").alias("_sec")))
-        .groupBy("page_id")
-        .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.sum((F.col("_kept") & (F.col("_sec") == "node")).cast("long")).alias("nodes_kept"),
-            F.sum((F.col("_kept") & (F.col("_sec") == "edge")).cast("long")).alias("edges_kept"),
-            F.sum((~F.col("_kept")).cast("long")).alias("lines_dropped"),
-        )
+    # A page yields one row per id it keeps (a self-loop on a two-way page is listed both
+    # as outgoing and incoming but is one edge); dropped lines are counted as lines.
+    lines = nodes.select(
+        "page_id", F.col("reject").isNull().alias("_kept"), F.lit("node").alias("_sec"), F.col("eid").alias("_id")
+    ).unionByName(
+        edges.select("page_id", F.col("reject").isNull().alias("_kept"), F.lit("edge").alias("_sec"), F.col("rid").alias("_id"))
+    )
+    counts = lines.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_distinct(F.when(F.col("_kept") & (F.col("_sec") == "node"), F.col("_id"))).alias("nodes_kept"),
+        F.count_distinct(F.when(F.col("_kept") & (F.col("_sec") == "edge"), F.col("_id"))).alias("edges_kept"),
+        F.sum((~F.col("_kept")).cast("long")).alias("lines_dropped"),
     )
     flags = scanned.select("page_id", "term", "rel_id", "direction", "fetched_at", "http_status", "decode_ok").join(
         payloads.select("page_id", "has_code"), "page_id", "left"

@@ -86,7 +86,7 @@ def parse(tables_dir: str) -> dict:
         res["scan"].append((pg["page_id"], ok, text))
         has, p = (False, None)
         nl, el = [], []
-        node_kept = edge_kept = dropped = 0
+        node_ids, edge_ids, dropped = set(), set(), 0
         if ok:
             has, p = payload(text)
             res["payload"].append((pg["page_id"], has, p))
@@ -105,7 +105,7 @@ def parse(tables_dir: str) -> dict:
                         dropped += 1
                         res["rejects"].append((pg["page_id"], "node", no, line, reason))
                     else:
-                        node_kept += 1
+                        node_ids.add(eid)
                         res["node_rows"].append(((pg["fetched_at"], pg["page_id"], -no), eid, v["name"],
                                                  integer(v["type"], 32), integer(v["w"]), v["formated name"]))
                 for no, line, v, long in records(el, ["rid", "node1", "node2", "type", "w"], False):
@@ -115,7 +115,7 @@ def parse(tables_dir: str) -> dict:
                         dropped += 1
                         res["rejects"].append((pg["page_id"], "edge", no, line, reason))
                     else:
-                        edge_kept += 1
+                        edge_ids.add(ids[0])
                         res["edge_rows"].append(((pg["fetched_at"], pg["page_id"], -no), *ids, integer(v["w"], 32),
                                                  pg["fetched_at"]))
         if not ok:
@@ -129,8 +129,8 @@ def parse(tables_dir: str) -> dict:
         else:
             outcome = "parsed"
         counted = outcome in ("parsed", "empty")
-        res["outcomes"].append((pg["page_id"], outcome, node_kept if counted else 0, edge_kept if counted else 0,
-                                dropped if counted else 0))
+        res["outcomes"].append((pg["page_id"], outcome, len(node_ids) if counted else 0,
+                                len(edge_ids) if counted else 0, dropped if counted else 0))
     return res
 
 
