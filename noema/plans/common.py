@@ -15,13 +15,15 @@ def load_graph(spark: SparkSession, tables_dir: str) -> g.Graph:
 
 
 def load_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Nodes and the ranked candidate table of the bulk graph, written once and read back.
+    """Nodes and the ranked candidate table of the bulk graph.
 
-    Every inference step reads these two tables; writing them to the shared folder keeps
+    Every inference step reads the candidate table; writing it to the shared folder keeps
     the cleaning, naming and ranking of the edges from being recomputed per branch.
     """
     base = output_dir(spark, "graph")
-    nodes = write_table(g.clean_nodes(t.terms(spark, tables_dir)), f"{base}/nodes")
+    # Nodes are a filtered scan of the terms table, cheap to read again; the edges are
+    # deduplicated and joined to both ends, so they are written once.
+    nodes = g.clean_nodes(t.terms(spark, tables_dir))
     named = write_table(g.named_clean_edges(t.links(spark, tables_dir), nodes), f"{base}/named_edges")
     cands = write_table(g.rank_edges(named), f"{base}/candidates")
     return nodes, cands
