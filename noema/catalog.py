@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The relation types the reasoner accepts: network code name -> relation type id.
+# The relation types inference accepts: network code name -> relation type id.
 RELATIONS: dict[str, int] = {
     "r_syn": 5,
     "r_isa": 6,

@@ -1,6 +1,6 @@
 """Hand-written graph, questions and dump page with their expected answers.
 
-The graph holds the three classic examples of the reasoner (a tortoise walks because it
+The graph holds three classic examples of this reasoning (a tortoise walks because it
 is a reptile, a cat scratches because a Birman does, the Eiffel Tower is in France
 because it is in Paris) and the edge cases of the answer rules.
 """
