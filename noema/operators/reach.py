@@ -142,34 +142,53 @@ def deep_transitive_answers(nodes: DataFrame, cands: DataFrame, questions: DataF
     )
 
 
+def _star(arcs: DataFrame, wide: bool) -> DataFrame:
+    """One star step over arcs ``(hi, lo)`` with ``hi > lo``.
+
+    Every node finds the smallest node among itself and its neighbours and hands it to them.
+    The wide step looks at all neighbours and rewires the larger ones; the narrow step looks
+    at the smaller ones only. Neither ever splits or merges components.
+    """
+    near = arcs.select(F.col("hi").alias("n"), F.col("lo").alias("v"))
+    if wide:
+        near = near.union(arcs.select("lo", "hi"))
+    smallest = near.groupBy("n").agg(F.min("v").alias("m")).select("n", F.least("n", "m").alias("m"))
+    if wide:
+        moved = near.filter("v > n").join(smallest, "n").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    else:
+        moved = (
+            near.join(smallest, "n").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+            .union(smallest.select("n", "m"))
+        )
+    return moved.filter("hi > lo").distinct()
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(node1, node2)`` pairs.
 
-    Every node starts with its own id as label and repeatedly takes the smallest label
-    among itself and its neighbours until no label changes. Returns ``eid, cluster``
-    with ``cluster`` the smallest id of the component.
+    Alternates wide and narrow star steps until the arcs stop changing; every component is
+    then one star around its smallest node. Chains shorten by about half each time, so the
+    number of rounds follows the logarithm of the longest one. Returns ``eid, cluster`` with
+    ``cluster`` the smallest id of the component; nodes whose only link is to themselves
+    are left out.
     """
-    arcs = pairs.filter(F.col("node1") != F.col("node2"))
-    both = arcs.select("node1", "node2").union(arcs.select(F.col("node2").alias("node1"), F.col("node1").alias("node2"))).distinct()
-    both = _pin(both)
-    labels = _pin(
-        both.groupBy("node1")
-        .agg(F.min("node2").alias("_m"))
-        .select(F.col("node1").alias("eid"), F.least("_m", "node1").alias("cluster"))
+
+    def state(arcs: DataFrame) -> tuple:
+        return tuple(arcs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+    arcs = _pin(
+        pairs.filter("node1 <> node2")
+        .select(F.greatest("node1", "node2").alias("hi"), F.least("node1", "node2").alias("lo"))
+        .distinct()
     )
-    while True:
-        offered = (
-            both.join(labels.select(F.col("eid").alias("node1"), F.col("cluster").alias("_offer")), "node1")
-            .groupBy(F.col("node2").alias("eid"))
-            .agg(F.min("_offer").alias("_offer"))
-        )
-        updated = labels.join(offered, "eid", "left").select(
-            "eid", F.least("cluster", F.coalesce("_offer", "cluster")).alias("cluster"), (F.col("_offer") < F.col("cluster")).alias("_moved")
-        )
-        updated = _pin(updated)
-        if updated.filter(F.coalesce("_moved", F.lit(False))).isEmpty():
-            return updated.select("eid", "cluster")
-        labels = updated.select("eid", "cluster")
+    before = state(arcs)
+    while before[0]:
+        arcs = _pin(_star(_star(arcs, wide=True), wide=False))
+        after = state(arcs)
+        if after == before:
+            break
+        before = after
+    return arcs.select(F.col("hi").alias("eid"), F.col("lo").alias("cluster")).union(arcs.select("lo", "lo").distinct())
 
 
 def synonym_clusters(edges: DataFrame) -> DataFrame:
