@@ -15,31 +15,46 @@ from noema.llm.words import WordHashes, covered, run_hashes
 
 # Words whose windows one task hashes at a time, and bytes of text whose windows meet in one
 # group. Larger executors can take more of both, which makes fewer and longer rows.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 GROUP_BYTES = 12_000_000
 
 _ZSTD = pa.Codec("zstd", 1)
 
 
-def _planes(column: np.ndarray) -> bytes:
-    return column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compressed columns of one length, each split up by byte position."""
+    body = b"".join(c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
+    return len(columns[0]).to_bytes(8, "little") + _ZSTD.compress(body, asbytes=True)
 
 
-def _pack(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> bytes:
-    """Compressed columns; ids and starts as differences, each by byte position."""
-    body = _planes(hashes) + _planes(np.diff(ids, prepend=0)) + _planes(np.diff(starts, prepend=np.int32(0)))
-    return len(hashes).to_bytes(8, "little") + _ZSTD.compress(body, asbytes=True)
+def _unpack(data: bytes, *kinds: type) -> list[np.ndarray]:
+    n, sizes = int.from_bytes(data[:8], "little"), [np.dtype(k).itemsize for k in kinds]
+    body, out, at = np.frombuffer(_ZSTD.decompress(data[8:], n * sum(sizes), asbytes=True), np.uint8), [], 0
+    for kind, size in zip(kinds, sizes):
+        out.append(np.ascontiguousarray(body[at : at + size * n].reshape(size, n).T).view(kind).ravel())
+        at += size * n
+    return out
+
+
+def _pack_places(ids: np.ndarray, starts: np.ndarray, *more: np.ndarray) -> bytes:
+    """Ids and starts in a row differ little from one to the next."""
+    return _pack(np.diff(ids, prepend=0), np.diff(starts, prepend=np.int32(0)), *more)
 
 
-def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n = int.from_bytes(data[:8], "little")
-    body = np.frombuffer(_ZSTD.decompress(data[8:], 20 * n, asbytes=True), np.uint8)
+def _unpack_places(data: bytes, *more: type) -> list[np.ndarray]:
+    ids, starts, *rest = _unpack(data, np.int64, np.int32, *more)
+    return [np.cumsum(ids), np.cumsum(starts, dtype=np.int32), *rest]
 
-    def column(at: int, kind: type) -> np.ndarray:
-        size = np.dtype(kind).itemsize
-        return np.ascontiguousarray(body[at * n : (at + size) * n].reshape(size, n).T).view(kind).ravel()
 
-    return column(0, np.uint64), np.cumsum(column(8, np.int64)), np.cumsum(column(16, np.int32), dtype=np.int32)
+def _by_group(group: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    order = np.argsort(group, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(part):
+            yield int(group[part[0]]), _pack_places(*(c[part] for c in columns))
+
+
+# Documents are dealt to groups by doc_id * FACTOR modulo PRIME, in Spark and in numpy alike.
+PRIME, FACTOR = (1 << 31) - 1, 48_271
 
 
 def _repeated(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -53,55 +68,43 @@ def _repeated(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _starts_by_id(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order].astype(np.int32)
-    head = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1 if len(ids) else 0))
-    ends = np.append(head, len(ids)).astype(np.int32) * 4
-    return ids[head], pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(starts)])
-
-
-def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Where windows of ``window`` words begin that a document with a smaller id also has.
+def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """Texts without the words in windows of ``window`` words that an earlier document also has.
 
-    Returns ``doc_id, starts`` with one or more rows per affected document; ``starts`` packs
-    32-bit word positions. Every window of every text is hashed. A task settles repeats among
-    its own texts first and passes on each window only under its smallest id, so that a passage
-    held by many documents reaches its group once per task.
+    Returns ``doc_id, text, n_words, n_removed``: the words left, joined by single spaces, the
+    words of the input and those removed. Words are runs of anything but ASCII white space;
+    earlier documents are those with a smaller doc_id, as they were before any removal. A null
+    text has no words and stays null. Rows without a doc_id are neither changed nor compared.
+    Equal windows under the same doc_id don't count as repeats of each other, so repeated rows
+    share one result. Other columns are left out.
+
+    Every window of every text is hashed, and equal hashes meet in one group. A task settles
+    repeats among its own texts first and passes on each window only under its smallest id, so
+    that a passage held by many documents reaches its group once per task.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.filter("doc_id is not null and text is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
 
-    def flush(chunk: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+    def home(ids: np.ndarray) -> np.ndarray:
+        return ids % PRIME * FACTOR % PRIME % groups
+
+    def flush(chunk: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         chunk.sort(key=lambda x: x[0])
         lengths = np.array([len(h) for _, h in chunk], np.int64)
-        doc_ids = np.array([i for i, _ in chunk], np.int64)
         hashes, text, start = run_hashes(np.concatenate([h for _, h in chunk]), lengths, window)
         start = (start - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
-        ids = doc_ids[text]
+        ids = np.array([i for i, _ in chunk], np.int64)[text]
         known = _repeated(hashes, ids)
-        for doc_id, starts in zip(*_starts_by_id(ids[known], start[known])):
-            yield int(doc_id) % groups, int(doc_id), starts.as_py()
+        rows = [(g, g, data) for g, data in _by_group(home(ids[known]), ids[known], start[known])]
         hashes, ids, start = hashes[~known], ids[~known], start[~known]
         group = (((hashes >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)).astype(np.int32)
-        order = np.argsort(group, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            if len(part):
-                yield int(group[part[0]]), None, _pack(hashes[part], ids[part], start[part])
+        rows += [(g, None, data) for g, data in _by_group(group, ids, start, hashes)]
+        columns = zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["part", "home", "data"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, chunk, held = WordHashes(), [], 0
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            out = list(flush(chunk))
-            for at in range(0, len(out), 1000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out[at : at + 1000]), (pa.int32(), pa.int64(), pa.binary()))],
-                    names=["part", "doc_id", "data"],
-                )
-
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
                 words = text.split()
@@ -109,56 +112,49 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
                     chunk.append((doc_id, cache.of(words)))
                     held += len(words)
                 if held >= CHUNK_WORDS:
-                    yield from rows()
+                    yield flush(chunk)
                     chunk, held = [], 0
         if chunk:
-            yield from rows()
+            yield flush(chunk)
 
     def compare(table: pa.Table) -> pa.Table:
-        known = table.filter(table["doc_id"].is_valid())
-        packed = [_unpack(x) for x in table.filter(table["doc_id"].is_null())["data"].to_pylist()]
-        out = [pa.table({"doc_id": known["doc_id"], "starts": known["data"]})]
-        if packed:
-            hashes, ids, starts = map(np.concatenate, zip(*packed))
-            hit = _repeated(hashes, ids)
-            found, where = _starts_by_id(ids[hit], starts[hit])
-            out.append(pa.table({"doc_id": pa.array(found, pa.int64()), "starts": where}))
-        return pa.concat_tables(out)
-
+        settled = table.filter(table["home"].is_valid()).select(["home", "data"])
+        packed = [_unpack_places(x, np.uint64) for x in table.filter(table["home"].is_null())["data"].to_pylist()]
+        if not packed:
+            return settled
+        ids, starts, hashes = map(np.concatenate, zip(*packed))
+        hit = _repeated(hashes, ids)
+        rows = list(_by_group(home(ids[hit]), ids[hit], starts[hit]))
+        found = pa.table({"home": pa.array([g for g, _ in rows], pa.int32()), "data": pa.array([d for _, d in rows], pa.binary())})
+        return pa.concat_tables([settled, found])
+
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        packed = [_unpack_places(x) for x in found["data"].to_pylist()]
+        ids, starts = map(np.concatenate, zip(*packed)) if packed else (np.empty(0, np.int64), np.empty(0, np.int32))
+        order = np.argsort(ids, kind="stable")
+        ids, starts = ids[order], starts[order]
+        kept, sizes, removed = [], [], []
+        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary()).to_pylist()):
+            words = (text or b"").split()
+            sizes.append(len(words))
+            own = slice(0, 0) if doc_id is None else slice(*(np.searchsorted(ids, doc_id, side) for side in ("left", "right")))
+            if own.stop > own.start:
+                gone = covered(starts[own], window, len(words))
+                words = [w for w, g in zip(words, gone.tolist()) if not g]
+            removed.append(sizes[-1] - len(words))
+            kept.append(None if text is None else b" ".join(words))
+        return pa.table({
+            "doc_id": texts["doc_id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
+            "n_words": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+        })
+
+    repeats = (
+        docs.filter("doc_id is not null and text is not null")
+        .mapInArrow(hash_windows, "part int, home int, data binary")
+        .groupBy("part").applyInArrow(compare, "home int, data binary")
+    )
+    place = F.pmod(F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(PRIME)) * FACTOR, F.lit(PRIME)) % groups
     return (
-        docs.mapInArrow(hash_windows, "part int, doc_id long, data binary")
-        .groupBy("part").applyInArrow(compare, "doc_id long, starts binary")
+        docs.withColumn("home", place.cast("int")).groupBy("home").cogroup(repeats.groupBy("home"))
+        .applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
     )
-
-
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Texts without the words that an earlier document's windows already cover.
-
-    Returns ``doc_id, text, n_words, n_removed``: the words left, joined by single spaces, the
-    words of the input and those removed. Words are runs of anything but ASCII white space. A
-    null text has no words and stays null. Rows without a doc_id are neither changed nor
-    compared. Equal windows under the same doc_id don't count as repeats of each other, so
-    repeated rows share one result. Other columns are left out.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, sizes, removed = [], [], []
-            for text, starts in zip(texts_of(batch), batch.column("starts").to_pylist()):
-                words = text.split()
-                sizes.append(len(words))
-                if starts:
-                    gone = covered(np.frombuffer(b"".join(starts), np.int32), window, len(words))
-                    words = [w for w, g in zip(words, gone.tolist()) if not g]
-                removed.append(sizes[-1] - len(words))
-                kept.append(b" ".join(words))
-            text = pa.array(kept, pa.binary()).cast(pa.string())
-            text = pa.array([None if n else t for n, t in zip(batch.column("text").is_null().to_pylist(), text.to_pylist())], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), text, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
-                names=["doc_id", "text", "n_words", "n_removed"],
-            )
-
-    return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
