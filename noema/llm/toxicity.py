@@ -122,6 +122,8 @@ def matcher(terms: dict[str, float]) -> Callable[[str], list[float]]:
     def features(text: str) -> list[float]:
         """Matched weight by kind, the heaviest context, and matches per word.
 
+        Misspelled terms count half, and once more by themselves: labels with misspellings correct
+        that share, and labels without any leave it as it is.
         A match counts as quoted if a quotation is open before it or its context reports speech,
         and as abuse otherwise.
         """
@@ -142,7 +144,8 @@ def matcher(terms: dict[str, float]) -> Callable[[str], list[float]]:
         for n, (at, weight, edits) in enumerate(hits):
             near = words[max(0, at - CONTEXT) : at + CONTEXT + 1]
             quoted = at in open_quote or not _REPORTS.isdisjoint(near)
-            sums[2 * quoted + edits] += weight
+            sums[2 * quoted] += weight / (1 + edits)
+            sums[2 * quoted + 1] += weight * edits
             if not quoted:
                 around = 0.0
                 for k in range(n, len(hits)):
