@@ -93,11 +93,13 @@ def label_senses(nodes: DataFrame, df: DataFrame | None = None, name_col: str =
     Labels ``df`` (by default the nodes themselves) through its ``name_col``; a name
     without a resolvable sense keeps its own text.
     """
-    target = nodes if df is None else df
+    target = (nodes if df is None else df).withColumn("_sense_id", text.sense_id(F.col(name_col)))
     senses = nodes.select(F.col("eid").alias("_sense_id"), F.col("name").alias("_sense_name"))
+    # Most names have no sense; they stay out of the join, where they would share one null key.
+    plain = target.filter("_sense_id is null").withColumn("_sense_name", F.lit(None).cast("string"))
+    with_sense = target.filter("_sense_id is not null").join(senses, "_sense_id", "left")
     return (
-        target.withColumn("_sense_id", text.sense_id(F.col(name_col)))
-        .join(senses, "_sense_id", "left")
+        plain.unionByName(with_sense)
         .withColumn(label_col, text.sense_label(F.col(name_col), F.col("_sense_name")))
         .drop("_sense_id", "_sense_name")
     )
@@ -108,33 +110,10 @@ def candidate_order() -> list[Column]:
     return [F.col("w").desc_nulls_last(), F.col("node2").asc(), F.col("rid").asc()]
 
 
-def candidate_key() -> Column:
-    """A struct whose ascending order is ``candidate_order``; ``min`` of it picks the best."""
-    wkey = F.when(F.col("w").isNull(), F.lit(2**62)).otherwise(-F.col("w").cast("bigint"))
-    return F.struct(wkey.alias("k_w"), F.col("node2").alias("k_node2"), F.col("rid").alias("k_rid"))
-
-
-# Longest candidate list ranked inside one task. Lists up to this size are ranked by a
-# window over (node1, type); a graph with a longer list is ranked by range pieces.
-RANK_WINDOW_LIMIT = 2_000_000
-
-
-def rank_edges(edges: DataFrame, rank_col: str = "rank", window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
+def rank_edges(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
     """Rank each ``(node1, type)`` list of edges by ``candidate_order``, 1..n without gaps.
 
-    The longest list is measured first (map-side partial counts, one row to the driver).
-    When every list fits ``window_limit`` a window over ``(node1, type)`` ranks them; else
-    ``rank_edges_by_range`` does, which never gathers one list in one task.
-    """
-    longest = edges.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if longest <= window_limit:
-        w = Window.partitionBy("node1", "type").orderBy(*candidate_order())
-        return edges.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    return rank_edges_by_range(edges, rank_col)
-
-
-def rank_edges_by_range(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
-    """Rank candidate lists of any length without gathering one list into one task.
+    No list is gathered into one task, whatever its length.
 
     The edges are range-partitioned on the full order (the sampled bounds split a hot
     list over many partitions) and sorted in each partition. A list cut by the partition
@@ -209,7 +188,3 @@ def search_index(nodes: DataFrame, cands: DataFrame) -> SearchIndex:
         in_degree=cands.groupBy("type", "name2").agg(F.count(F.lit(1)).alias("in_n")),
     )
 
-
-def out_degrees(edges: DataFrame) -> DataFrame:
-    """Number of edges per ``(node1, type)``; map-side partial counts keep hubs cheap."""
-    return edges.groupBy("node1", "type").agg(F.count(F.lit(1)).alias("out_n"))

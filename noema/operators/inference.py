@@ -86,6 +86,12 @@ def prepare_questions(
     return looked.withColumn("_a", F.when(F.col("_status0") == catalog.VALID, F.col("_a")))
 
 
+def unknown_terms(nodes: DataFrame, questions: DataFrame) -> DataFrame:
+    """``qid, term_a, status`` of the valid questions whose term no node is named after."""
+    unknown = prepare_questions(nodes, questions).filter((F.col("_status0") == catalog.VALID) & F.col("_a").isNull())
+    return unknown.select("qid", "term_a", F.lit(catalog.UNKNOWN_TERM).alias("status"))
+
+
 def problems_of(prepared: DataFrame) -> DataFrame:
     """Distinct searches ``(A, H, R, B)`` of the questions that reach the graph."""
     return (
@@ -262,10 +268,10 @@ def all_proofs(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> Data
     """
     prepared = prepare_questions(nodes, questions)
     problems = problems_of(prepared)
-    proofs = proving_candidates(nodes, cands, problems).distinct()
-    support = cands.groupBy(
-        F.col("node1").alias("node2"), F.col("type").alias("_r"), F.col("name2").alias("_b")
-    ).agg(F.count(F.lit(1)).alias("support"))
+    proofs = session.pin(proving_candidates(nodes, cands, problems).distinct())
+    second = cands.select(F.col("node1").alias("node2"), F.col("type").alias("_r"), F.col("name2").alias("_b"))
+    asked_for = proofs.select("node2", "_r", "_b").distinct()
+    support = second.join(asked_for, ["node2", "_r", "_b"], "left_semi").groupBy("node2", "_r", "_b").agg(F.count(F.lit(1)).alias("support"))
     per_problem = proofs.join(support, ["node2", "_r", "_b"], "left")
     asked = prepared.filter(F.col("_a").isNotNull() & F.col("_dst").isNotNull()).select(
         "qid", "_a", "_h", F.col("rel_id").alias("_r"), F.col("_dst").alias("_b")

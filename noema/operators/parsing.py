@@ -22,7 +22,7 @@ def section_lines(payloads: DataFrame, start: str, tag: str) -> DataFrame:
     """Records of one section: the payload from the first ``start`` on, lines starting with ``tag``.
 
     One row per kept line with ``line_no`` 0 for the first (the header), then 1, 2, ...
-    in payload order; a trailing carriage return is removed.
+    in payload order, each with its section's ``header``; a trailing carriage return is removed.
     """
     pos = F.instr(F.col("payload"), start)
     section = F.when(pos > 0, F.expr(f"substring(payload, instr(payload, '{start}'))"))
@@ -31,7 +31,8 @@ def section_lines(payloads: DataFrame, start: str, tag: str) -> DataFrame:
     cols = [c for c in PAGE_COLUMNS if c in payloads.columns]
     return (
         payloads.filter(F.col("payload").isNotNull())
-        .select(*cols, F.posexplode(kept).alias("line_no", "line"))
+        .select(*cols, kept.alias("_kept"))
+        .select(*cols, F.get("_kept", F.lit(0)).alias("header"), F.posexplode("_kept").alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no").cast("int"))
         .withColumn("is_header", F.col("line_no") == 0)
     )
@@ -64,11 +65,13 @@ def _split_by_header(lines: DataFrame, source: str, fields: dict[str, str]) -> D
     Adds ``_n`` (number of fields), ``_hn`` (header size) and one raw string column per
     known field name, NULL when the header lacks the name or the line is short.
     """
-    header = lines.filter(F.col("is_header")).select(
-        "page_id", F.transform(F.split(F.col(source), ";", -1), lambda x: F.trim(x)).alias("_hf")
+    header = text.strip_quotes(F.col("header")) if source == "stripped" else F.col("header")
+    out = (
+        lines.filter(~F.col("is_header"))
+        .withColumn("_f", F.split(F.col(source), ";", -1))
+        .withColumn("_hf", F.transform(F.split(header, ";", -1), lambda x: F.trim(x)))
+        .withColumn("_n", F.size("_f")).withColumn("_hn", F.size("_hf"))
     )
-    data = lines.filter(~F.col("is_header")).withColumn("_f", F.split(F.col(source), ";", -1))
-    out = data.join(header, "page_id").withColumn("_n", F.size("_f")).withColumn("_hn", F.size("_hf"))
     for name, col in fields.items():
         idx = F.array_position(F.col("_hf"), F.lit(name))
         out = out.withColumn("_raw_" + col, F.when(idx > 0, F.get(F.col("_f"), (idx - 1).cast("int"))))
@@ -83,7 +86,7 @@ def node_records(lines: DataFrame) -> DataFrame:
     """
     split = _split_by_header(strip_quotes(lines), "stripped", NODE_FIELDS)
     typed = split.select(
-        *[c for c in lines.columns if c not in ("is_header",)],
+        *[c for c in lines.columns if c not in ("is_header", "header")],
         integer(F.col("_raw_eid")).alias("eid"),
         F.col("_raw_name").alias("name"),
         integer(F.col("_raw_type"), "int").alias("type"),
@@ -102,7 +105,7 @@ def edge_records(lines: DataFrame) -> DataFrame:
     ids = [integer(F.col("_raw_" + c)) for c in ("rid", "node1", "node2")] + [integer(F.col("_raw_type"), "int")]
     bad = ids[0].isNull() | ids[1].isNull() | ids[2].isNull() | ids[3].isNull()
     return split.select(
-        *[c for c in lines.columns if c not in ("is_header",)],
+        *[c for c in lines.columns if c not in ("is_header", "header")],
         ids[0].alias("rid"), ids[1].alias("node1"), ids[2].alias("node2"), ids[3].alias("type"),
         integer(F.col("_raw_w"), "int").alias("w"),
         F.when(F.col("_n") > F.col("_hn"), F.lit("too_many_fields")).when(bad, F.lit("bad_id")).alias("reject"),

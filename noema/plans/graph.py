@@ -119,9 +119,8 @@ def question_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node suggestions for questions rejected as unknown_term."""
-    nodes, cands = load_candidates(spark, tables_dir)
-    answers = inf.answer_questions(nodes, cands, t.questions(spark, tables_dir))
-    return lookups.suggest_terms(nodes, answers)
+    nodes = g.clean_nodes(t.terms(spark, tables_dir))
+    return lookups.suggest_terms(nodes, inf.unknown_terms(nodes, t.questions(spark, tables_dir)))
 
 
 def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def find_missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, base: str) -> dict[str, DataFrame]:
-    """Ingest a set of pages into the tables under ``base``; overwriting makes reruns idempotent.
+    """Ingest a set of pages into the tables under ``base``.
 
     Writes ``pages`` (audit), ``nodes``, ``edges``, ``missing_terms``, ``ingested`` and
     ``quarantine`` (undecodable pages with their bodies).
@@ -88,7 +88,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, base: str) -> dict[str,
 def ingest_dump_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every dump page in one batch; returns one audit row per page."""
     tables = ingest_pages(spark, t.dump_pages(spark, tables_dir), output_dir(spark, "ingest"))
-    return tables["pages"]
+    return tables["pages"].drop("http_status")
 
 
 def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,27 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings a session for this library should carry; a cluster sets its own sizes.
-RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and cut lineage under it, so that a lost executor never
-    takes state with it. The setting belongs to the cluster; this function only reads it,
-    and falls back to the SQL warehouse folder when the session names no such folder.
+    takes state with it. The setting belongs to the cluster; this function only reads it. A
+    session on one machine may leave it out and then uses the SQL warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        # The warehouse folder is the other location every executor of a cluster can reach.
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_noema"
     return path.rstrip("/")
 

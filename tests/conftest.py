@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -8,13 +7,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one copy of the tables: sf0.001, sf0.01, sf0.1 or odd."""
-    return f"{DATA_DIR}/{name}"
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same, duck_rows
-from conftest import tables
+from folders import tables
 from noema.plans import graph as jobs
 
 CASES = [
@@ -93,12 +93,15 @@ def test_heavy_hitters_bounds(spark, copy):
 
 @pytest.mark.parametrize("copy", ["sf0.01", "odd"])
 def test_range_ranking_equals_window_ranking(spark, copy):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     from noema.operators import graph as g
     from noema.plans.common import load_graph
 
     named = g.named_edges(load_graph(spark, tables(copy)))
-    by_window = g.rank_edges(named, window_limit=10**12)
-    by_range = g.rank_edges(named, window_limit=0)
+    by_window = named.withColumn("rank", F.row_number().over(Window.partitionBy("node1", "type").orderBy(*g.candidate_order())))
+    by_range = g.rank_edges(named)
     cols = ["rid", "rank"]
     assert sorted(map(tuple, by_window.select(*cols).collect())) == sorted(map(tuple, by_range.select(*cols).collect()))
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from compare import _norm
-from conftest import tables
+from folders import tables
 from noema.plans import ingest as jobs
 import pages_reference as ref
 
