@@ -25,12 +25,6 @@ class Graph:
     nodes: DataFrame
     edges: DataFrame
 
-    def with_min_weight(self, min_weight: int | None) -> "Graph":
-        """The same graph without edges whose weight is NULL or below ``min_weight``."""
-        if min_weight is None:
-            return self
-        return Graph(self.nodes, self.edges.filter(F.col("w") >= F.lit(min_weight)))
-
 
 def clean_nodes(terms: DataFrame) -> DataFrame:
     """Terms that carry a name, as ``(eid, name)``."""

@@ -130,6 +130,44 @@ def pending_dumps(nodes: DataFrame, cands: DataFrame, questions: DataFrame, page
     return skip_missing(not_ingested, missing)
 
 
+def answer_gaps(nodes: DataFrame, cands: DataFrame, answers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Which negative answers from a page graph are final, and which may only lack pages.
+
+    ``nodes`` and ``cands`` are the page graph and ``answers`` those given from it; only ``no`` and
+    ``unknown_term`` answers about two terms count. A (term, relation) is known if it has a usable page
+    or the term is known not to exist. Per ``qid``: whether the first hop is known, the distinct
+    names among its ``candidates``, how many of them lack the second hop, and ``final`` if nothing is lacking.
+    """
+    fetched = latest_pages(pages).select("term", "rel_id").distinct()
+    exact = fetched.filter("rel_id is not null").withColumn("_exact", F.lit(True))
+    whole = fetched.filter("rel_id is null").select("term").union(parsing.find_missing_terms(pages).select("term"))
+    whole = whole.distinct().withColumn("_whole", F.lit(True))
+
+    def with_known(wanted: DataFrame) -> DataFrame:
+        looked = wanted.join(exact, ["term", "rel_id"], "left").join(whole, "term", "left")
+        return looked.withColumn("_known", F.coalesce("_exact", "_whole", F.lit(False))).drop("_exact", "_whole")
+
+    negative = answers.filter(F.col("status").isin(catalog.NO, catalog.UNKNOWN_TERM)).filter("term_a is not null and term_b is not null")
+    asked = inf.prepare_questions(nodes, negative).select(
+        "qid", F.when(F.col("_a").isNull(), catalog.UNKNOWN_TERM).otherwise(catalog.NO).alias("status"),
+        F.col("term_a").alias("term"), F.col("_h").alias("rel_id"), "_a", F.col("rel_id").alias("_r"),
+    )
+    # Questions about the same search share one pass over its candidates.
+    searches = asked.filter("_a is not null").select("_a", F.col("rel_id").alias("_h"), "_r").distinct()
+    names = cands.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), F.col("name2").alias("term")).distinct()
+    second = with_known(searches.join(names, ["_a", "_h"]).withColumn("rel_id", F.col("_r")))
+    counts = second.groupBy("_a", F.col("_h").alias("rel_id"), "_r").agg(
+        F.count(F.lit(1)).alias("candidates"), F.sum((~F.col("_known")).cast("long")).alias("missing")
+    )
+    none = F.lit(0).cast("bigint")
+    return (
+        with_known(asked).join(counts, ["_a", "rel_id", "_r"], "left")
+        .select("qid", "status", F.col("_known").alias("first_hop"),
+                F.coalesce("candidates", none).alias("candidates"), F.coalesce("missing", none).alias("missing"))
+        .withColumn("final", F.col("first_hop") & (F.col("missing") == 0))
+    )
+
+
 def known_nodes(terms: DataFrame, page_nodes: DataFrame) -> DataFrame:
     """Named bulk nodes upserted with named page nodes; the page name wins."""
     bulk = terms.filter(F.col("name").isNotNull()).select("eid", "name")

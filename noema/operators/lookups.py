@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noema import catalog
+from noema import catalog, session
 from noema.functions import text
 from noema.operators import graph as g
 from noema.operators import inference as inf
@@ -195,3 +195,24 @@ def question_hub_load(nodes: DataFrame, cands: DataFrame, questions: DataFrame)
         F.coalesce("list_rows", F.lit(0)).cast("bigint").alias("list_rows"),
         F.coalesce("searched_rows", F.lit(0)).cast("bigint").alias("searched_rows"),
     )
+
+
+def sense_questions(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> DataFrame:
+    """The questions that name a word sense (``avocat>14``), answered as typed and by label.
+
+    By label, every node and term goes by its readable form (``avocat>(fruit)``); one whose sense
+    doesn't resolve keeps its own text. ``blocked`` marks questions that only the label answers.
+    """
+    named = F.coalesce(text.sense_id(F.col("term_a")), text.sense_id(F.col("term_b"))).isNotNull()
+    asked = questions.filter(named).select("qid", "term_a", "relation", "term_b", "mode").distinct()
+    asked = g.label_senses(nodes, asked, "term_a", "label_a")
+    asked = session.pin(g.label_senses(nodes, asked, "term_b", "label_b"))
+    labels = session.pin(g.label_senses(nodes).select("eid", F.col("label").alias("name")))
+    by_label = cands.drop("name2").join(labels.select(F.col("eid").alias("node2"), F.col("name").alias("name2")), "node2")
+    relabelled = asked.select("qid", F.col("label_a").alias("term_a"), "relation", F.col("label_b").alias("term_b"), "mode")
+    typed = inf.answer_questions(nodes, cands, asked).select("qid", F.col("status").alias("typed_status"))
+    labelled = inf.answer_questions(labels, by_label, relabelled).select("qid", F.col("status").alias("label_status"))
+    blocked = (F.col("label_status") == catalog.YES) & (F.col("typed_status") != catalog.YES)
+    return asked.join(typed, "qid").join(labelled, "qid").select(
+        "qid", "term_a", "term_b", "label_a", "label_b", "typed_status", "label_status", blocked.alias("blocked")
+    )

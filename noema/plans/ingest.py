@@ -137,17 +137,16 @@ def merge_pages_into_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(ingest.merge_page_edges(graph.edges, page_edges, known), f"{base}/edges")
 
 
-def _answers_on(spark: SparkSession, nodes: DataFrame, edges: DataFrame, questions: DataFrame, job: str) -> DataFrame:
+def _written_graph(spark: SparkSession, nodes: DataFrame, edges: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
     base = output_dir(spark, job)
     nodes = write_table(nodes, f"{base}/nodes")
-    cands = write_table(g.candidate_table(g.Graph(nodes, edges)), f"{base}/candidates")
-    return inf.answer_questions(nodes, cands, questions)
+    return nodes, write_table(g.candidate_table(g.Graph(nodes, edges)), f"{base}/candidates")
 
 
-def answer_questions_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every question from the graph rebuilt out of the dump pages alone."""
-    base = output_dir(spark, "page_answers")
-    tables = ingest_pages(spark, t.dump_pages(spark, tables_dir), f"{base}/ingest")
+def page_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and candidate table of the graph rebuilt out of the dump pages alone."""
+    base = output_dir(spark, "page_tables")
+    tables = ingest_pages(spark, t.dump_pages(spark, tables_dir), base)
     nodes = tables["nodes"].filter(F.col("name").isNotNull()).select("eid", "name")
     ids = nodes.select("eid")
     edges = (
@@ -156,8 +155,20 @@ def answer_questions_from_pages(spark: SparkSession, tables_dir: str) -> DataFra
         .join(ids.withColumnRenamed("eid", "node2"), "node2", "left_semi")
         .select(*g.EDGE_COLUMNS)
     )
-    answers = _answers_on(spark, nodes, edges, t.questions(spark, tables_dir), "page_graph")
-    return write_table(answers, f"{base}/answers")
+    return _written_graph(spark, nodes, edges, "page_graph")
+
+
+def answer_questions_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every question from the graph rebuilt out of the dump pages alone."""
+    answers = inf.answer_questions(*page_graph(spark, tables_dir), t.questions(spark, tables_dir))
+    return write_table(answers, f"{output_dir(spark, 'page_answers')}/answers")
+
+
+def page_answer_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which negative answers drawn from the pages are final, and which may change with more pages."""
+    nodes, cands = page_graph(spark, tables_dir)
+    answers = inf.answer_questions(nodes, cands, t.questions(spark, tables_dir))
+    return ingest.answer_gaps(nodes, cands, answers, t.dump_pages(spark, tables_dir))
 
 
 def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +186,7 @@ def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(ids.withColumnRenamed("eid", "node2"), "node2", "left_semi")
         .select(*g.EDGE_COLUMNS)
     )
-    new = _answers_on(spark, known, edges, questions, "refreshed_graph")
+    new = inf.answer_questions(*_written_graph(spark, known, edges, "refreshed_graph"), questions)
     o = old.select("qid", *[F.col(c).alias("old_" + c) for c in ("status", "proof", "via", "via_rank")])
     n = new.select("qid", *[F.col(c).alias("new_" + c) for c in ("status", "proof", "via", "via_rank")])
     same = None
