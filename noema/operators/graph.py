@@ -105,11 +105,16 @@ def candidate_order() -> list[Column]:
 
 
 def rank_edges(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
-    """Rank each ``(node1, type)`` list of edges by ``candidate_order``, 1..n without gaps.
+    """Rank each ``(node1, type)`` list of edges by ``candidate_order``, 1..n without gaps."""
+    return rank_rows(edges, ["node1", "type"], candidate_order(), rank_col)
+
+
+def rank_rows(rows: DataFrame, lists: list[str], by: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of each list 1..n in the order ``by``; with no ``lists``, all rows together.
 
     No list is gathered into one task, whatever its length.
 
-    The edges are range-partitioned on the full order (the sampled bounds split a hot
+    The rows are range-partitioned on the full order (the sampled bounds split a hot
     list over many partitions) and sorted in each partition. A list cut by the partition
     bounds falls into pieces, one per partition; a row's rank is its position in its
     piece plus the sizes of the pieces of its list held by earlier partitions.
@@ -117,24 +122,24 @@ def rank_edges(edges: DataFrame, rank_col: str = "rank") -> DataFrame:
     The numbered partitions are checkpointed, so both the rows and the piece sizes come
     from one fixed partitioning, whatever the runtime re-planning does.
     """
-    order = [F.col("node1"), F.col("type")] + candidate_order()
+    order = [F.col(c) for c in lists] + by
     pieces = (
-        edges.repartitionByRange(*order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
         .drop("_mid")
     )
-    session.ensure_checkpoint_dir(edges.sparkSession)
+    session.ensure_checkpoint_dir(rows.sparkSession)
     pieces = pieces.checkpoint(eager=True)
-    starts = pieces.groupBy("_part", "node1", "type").agg(
+    starts = pieces.groupBy("_part", *lists).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    earlier = Window.partitionBy("node1", "type").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*lists).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_carry", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     return (
-        pieces.join(starts, ["_part", "node1", "type"])
+        pieces.join(starts, ["_part", *lists])
         .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1 + F.col("_carry")).cast("bigint"))
         .drop("_part", "_pos", "_first", "_carry")
     )

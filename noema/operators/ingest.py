@@ -207,7 +207,7 @@ def page_edge_observations(edge_lines_df: DataFrame) -> DataFrame:
     )
 
 
-def edge_weight_history(bulk_edges: DataFrame, page_obs: DataFrame) -> DataFrame:
+def edge_weight_history(bulk_edges: DataFrame, page_obs: DataFrame | None) -> DataFrame:
     """Versions of every edge across the bulk snapshot and later page fetches.
 
     Observations are ordered by time, the bulk snapshot first, then page_id; a version
@@ -218,10 +218,11 @@ def edge_weight_history(bulk_edges: DataFrame, page_obs: DataFrame) -> DataFrame
         "rid", "node1", "node2", "type", "w", F.timestamp_seconds(F.lit(BULK_SNAPSHOT_SECONDS)).alias("t"),
         F.lit(0).alias("_order"), F.lit(None).cast("bigint").alias("page_id"), F.lit("bulk").alias("source"),
     )
-    pages = page_obs.select(
-        "rid", "node1", "node2", "type", "w", "t", F.lit(1).alias("_order"), "page_id", F.lit("page").alias("source")
-    )
-    obs = bulk.unionByName(pages)
+    obs = bulk
+    if page_obs is not None:
+        obs = bulk.unionByName(page_obs.select(
+            "rid", "node1", "node2", "type", "w", "t", F.lit(1).alias("_order"), "page_id", F.lit("page").alias("source")
+        ))
     by_time = Window.partitionBy("rid").orderBy("t", "_order", "page_id")
     vals = ["node1", "node2", "type", "w"]
     same = None

@@ -88,6 +88,8 @@ def test_stored_graph_equals_one_built_at_once(spark, tmp_path):
         new = {r.qid: tuple(r)[:-1] for r in answers.filter(answers.run == run).collect()}
         assert new and new == {q: r for q, r in at_once.items() if q not in answered}
         answered |= set(new)
+    assert rows(stored.edge_history(spark, store)) == rows(ingest.edge_weight_history(spark, d).select(
+        *stored.edge_history(spark, store).columns))
     before = rows(answers)
     assert rows(stored.answer_from_store(spark, store, pages, questions, 2)) == before
     assert sum(before.values()) == len(answered)
