@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from noema import session
 from noema.operators import graph as g
 from noema.operators import inference as inf
 from noema.sources import tables as t
@@ -50,6 +51,7 @@ def start_answer_stream(
     """
 
     def answer_batch(batch: DataFrame, epoch: int) -> None:
+        batch = session.pin(batch)  # read and deduplicated once, however often it is used below
         answers = inf.answer_questions(nodes, cands, batch, index=index)
         asked = batch.select("qid", "asked_at")
         BatchLog(spark, sink_dir).write({"answers": answers.join(asked, "qid")}, epoch)
@@ -85,6 +87,7 @@ def start_hourly_counts(
     """
 
     def count_batch(batch: DataFrame, epoch: int) -> None:
+        batch = session.pin(batch)
         answers = inf.answer_questions(nodes, cands, batch, index=index).join(batch.select("qid", "asked_at"), "qid")
         counts = answers.groupBy(F.window("asked_at", "1 hour").start.alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("questions")
