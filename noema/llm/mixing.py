@@ -9,6 +9,8 @@ from noema import session
 
 # Sources whose targets are sent to every task; more than that are joined by shuffling.
 BROADCAST_SOURCES = 50_000
+# Leading bits of a document's place that tell the pieces of a source apart.
+PIECE_BITS = 10
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,42 +46,92 @@ def source_targets(sizes: DataFrame, weights: list[float], max_epochs: float = 3
     )
 
 
-def _taken(rows: DataFrame, weights: list[float], max_epochs: float, seed: int) -> DataFrame:
-    """Adds ``source_size, target, taken`` to rows with ``doc_id, source, size``."""
-    targets = session.pin(source_targets(rows.select("source", "size"), weights, max_epochs).withColumnRenamed("source", "_s"))
-    if targets.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)  # else the join splits large sources while it runs
-    share = F.when(F.col("source_size") > 0, F.col("size") * (F.col("target") / F.col("source_size"))).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    taken = F.least(F.floor(share + draw), F.floor(F.col("size") * F.lit(float(max_epochs)))).cast("long")
-    return rows.join(targets, F.col("source").eqNullSafe(F.col("_s"))).withColumn("taken", taken).drop("_s")
+def _with_sources(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` with what is ``known`` of their sources, null being a source of its own."""
+    known = session.pin(known.withColumnRenamed("source", "_s"))
+    if known.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+        known = F.broadcast(known)  # else the join splits large sources while it runs
+    return rows.join(known, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+
+
+def _place(docs: DataFrame, seed: int) -> Column:
+    """Where a document stands in the order of its source: evenly spread, and the same in every run."""
+    return F.xxhash64(docs["doc_id"].cast("string"), docs["text"], F.lit(seed))
+
+
+def _shares(sizes: DataFrame, weights: list[float], max_epochs: float) -> DataFrame:
+    """``source, source_size, target, whole, cut, left, copies`` from rows with ``source, size, place``.
+
+    Each document of a source is repeated ``whole`` times, and those placed before ``cut`` once more.
+    Rows placed at ``cut``, of which there are ``copies``, share the ``left`` words. Running totals are
+    taken over the pieces of a source first and then inside one piece, so no task sees a whole source.
+    """
+    most = F.floor(F.col("source_size") * F.lit(float(max_epochs)))
+    targets = session.pin(
+        source_targets(sizes.select("source", "size"), weights, max_epochs)
+        .withColumn("wanted", F.least(F.round("target").cast("long"), most))
+        .withColumn("whole", F.when(F.col("source_size") > 0, F.expr("wanted div source_size")).otherwise(0))
+        .withColumn("rest", F.col("wanted") - F.col("whole") * F.col("source_size"))
+    )
+
+    def boundary(groups: DataFrame, by: str) -> DataFrame:
+        before = F.sum("words").over(Window.partitionBy("source").orderBy(by)) - F.col("words")
+        reached = groups.withColumn("before", before).filter("before < rest and rest <= before + words")
+        return reached.withColumn("rest", F.col("rest") - F.col("before"))
+
+    placed = sizes.select("source", "size", "place", F.shiftright("place", 64 - PIECE_BITS).alias("piece"))
+    pieces = placed.groupBy("source", "piece").agg(F.sum("size").alias("words"))
+    piece = boundary(_with_sources(pieces, targets.select("source", "rest")), "piece")
+    inside = _with_sources(placed, piece.select("source", F.col("piece").alias("_piece"), "rest")).filter("piece = _piece")
+    places = inside.groupBy("source", "rest", "place").agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
+    cuts = boundary(places, "place").select(F.col("source").alias("_s"), F.col("place").alias("cut"), F.col("rest").alias("left"), "copies")
+    return targets.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s", "wanted", "rest")
+
+
+def _taken(rows: DataFrame, sizes: DataFrame, weights: list[float], max_epochs: float) -> DataFrame:
+    """Adds ``source_size, target, taken`` to rows with ``source, size, place``; ``sizes`` has these three alone."""
+    shares = session.pin(_shares(sizes, weights, max_epochs))
+    known = _with_sources(rows, shares)
+    last = F.when(F.col("place") < F.col("cut"), F.col("size")).when(F.col("place") == F.col("cut"), F.col("left")).otherwise(0)
+    if not shares.filter("copies > 1").isEmpty():
+        # Equal rows at the cut take what is left one after the other.
+        shared = F.coalesce((F.col("copies") > 1) & (F.col("place") == F.col("cut")), F.lit(False))
+        in_turn = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = F.sum("size").over(in_turn) - F.col("size")
+        copies = known.filter(shared).withColumn("left", F.greatest(F.lit(0), F.least("size", F.col("left") - before)))
+        known = known.filter(~shared).union(copies)
+    taken = (F.col("whole") * F.col("size") + last).cast("long")
+    return known.withColumn("taken", taken).drop("whole", "cut", "left", "copies", "place")
 
 
 def mix_sources(docs: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken`` for every row.
 
-    A source whose target is r times its size repeats each of its documents r times: whole
-    repetitions, then a part of one more. ``taken`` counts the words of all repetitions. The
-    last word is rounded up or down by a number drawn from ``seed`` and the doc_id, so that sums
-    stay near their targets even for sources with few or very uneven documents, and reruns
-    agree. Null and empty texts have no words and take none. A null source is a source of its
-    own. Rows with a null or repeated doc_id are taken like others. Other columns are left out.
+    A source whose target is r times its size repeats all its documents as often as r has whole
+    parts. One more repetition goes to whole documents, in an order drawn from ``seed``, until the
+    target is met to the word; only the document at that point is cut. ``taken`` counts the words of
+    all repetitions. Reruns agree. Null and empty texts have no words and take none. A null source is
+    a source of its own. Rows with a null or repeated doc_id are taken like others. Other columns are
+    left out.
     """
-    sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(docs["text"]).alias("size"))
-    return _taken(sizes, weights, max_epochs, seed)
+    sizes = session.pin(docs.select(
+        "doc_id", F.col("source").cast("string").alias("source"), word_count(docs["text"]).alias("size"), _place(docs, seed).alias("place")
+    ))
+    return _taken(sizes, sizes.select("source", "size", "place"), weights, max_epochs)
 
 
 def write_out_mix(docs: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
     """The mix itself: each document once per repetition, with all its columns and ``repetition``.
 
-    Repetitions count from 1. The last one may hold only the first words of the text; white space
-    before the first word of such a part goes. Documents of which the mix takes no word are left out.
+    Repetitions count from 1. In each source, at most one document's last repetition holds only the
+    first words of the text; white space before the first word of such a part goes. Documents of which the mix takes no word are left out.
     """
     names = [c for c in docs.columns if c != "repetition"]
     rows = docs.select(
-        F.struct(*names).alias("row"), "doc_id", F.col("source").cast("string").alias("source"), word_count(docs["text"]).alias("size")
+        F.struct(*names).alias("row"), "doc_id", F.col("source").cast("string").alias("source"), word_count(docs["text"]).alias("size"),
+        _place(docs, seed).alias("place"),
     )
-    mixed = _taken(rows, weights, max_epochs, seed).filter("taken > 0")
+    mixed = _taken(rows, session.pin(rows.select("source", "size", "place")), weights, max_epochs).filter("taken > 0")
     mixed = mixed.withColumn("repetition", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     left = F.col("taken") - (F.col("repetition") - 1) * F.col("size")
     words = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
