@@ -24,6 +24,8 @@ REMEMBERED = 400_000
 STATES = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+# The same with single digits or symbols among the letters, as in disguised words.
+_JOINED = re.compile("[^\\W\\d_]+(?:(?:[\\d_]|[^\\w\\s\"“”„«»‹›])[^\\W\\d_]+)*")
 _QUOTE = re.compile("[\"“”„«»‹›]")
 _REPORTS = frozenset(
     "said says wrote called quote quoted writes word words dit écrit mot sagte schrieb wort dijo escribió palabra".split()
@@ -92,9 +94,9 @@ class Lexicon:
     def look_up(self, word: str) -> tuple[float, int]:
         """Weight and number of edits of the closest term, the heaviest of equals; (0, 2) if none.
 
-        Words under five letters must match exactly.
+        Words under four letters must match exactly.
         """
-        if len(word) < 5:
+        if len(word) < 4:
             return (self.terms[word], 0) if word in self.terms else (0.0, 2)
         if len(self.states) > STATES:
             self._reset()
@@ -106,6 +108,25 @@ class Lexicon:
                 break
         return self.ends[state]
 
+    def look_up_joined(self, joined: str) -> tuple[list[str], list[tuple[int, float, int]]]:
+        """The words in a run of letters with single digits or symbols among them, and the matches.
+
+        A match is the number of its first word, its weight and its edits. Two words with the
+        character between them are one disguised term if that is one edit away, unless either is
+        a term as it stands.
+        """
+        words = _WORD.findall(joined)
+        found = [self.look_up(word) for word in words]
+        if len(words) > 1:
+            end = 0
+            for n in range(len(words) - 1):
+                start, end = end, end + len(words[n]) + 1
+                if found[n][1] and found[n + 1][1]:
+                    weight, edits = self.look_up(joined[start : end + len(words[n + 1])])
+                    if edits < 2:
+                        found[n], found[n + 1] = (weight, edits), (0.0, 2)
+        return words, [(n, *match) for n, match in enumerate(found) if match[1] < 2]
+
 
 @dataclass
 class Model:
@@ -129,14 +150,14 @@ def matcher(terms: dict[str, float]) -> Callable[[str], list[float]]:
         """
         if len(known) > REMEMBERED:
             known.clear()
-        words = _WORD.findall(text.lower())
-        hits = []
-        for at, word in enumerate(words):
-            found = known.get(word)
+        words, hits = [], []
+        for joined in _JOINED.findall(text.lower()):
+            found = known.get(joined)
             if found is None:
-                found = known[word] = lexicon.look_up(word)
-            if found[1] < 2:
-                hits.append((at, *found))
+                found = known[joined] = lexicon.look_up_joined(joined)
+            if found[1]:
+                hits += [(len(words) + n, weight, edits) for n, weight, edits in found[1]]
+            words += found[0]
         if not hits:
             return [0.0] * 6
         open_quote = _open_quotes(text, {at for at, _, _ in hits}) if _QUOTE.search(text) else set()
