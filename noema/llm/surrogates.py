@@ -9,13 +9,20 @@ from noema import session
 
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|Госпожа"
 MALE = r"Mr|Herr|Señor|Sr|Monsieur|Signor|Господин"
+_IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\d)"
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
+# Where a number ends, although digits follow: before an IP address, a card number or an e-mail address.
+_GOES_ON = rf"(?![ -](?:{_IP}|\d{{13}}|{_FOURS}|[\p{{L}}\p{{N}}._%+-]++@))"
 # Each alternative starts where no longer run of its characters goes on, so that no text is read twice.
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d])",
-    r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d){5,10}(?!\d)",
+    rf"(?<![\d.]){_IP}",
+    r"\+[17][ .-]?(?:\(\d{3}\)|\d{3})(?:[ .-]?\d){7}(?!\d)",  # always ten digits
+    rf"\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{_GOES_ON}[ .-]?\d){{5,10}}(?!\d)",
     r"\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)",
-    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    r"(?<!\d)\d{13,19}(?!\d)",
+    rf"(?<!\d)(?:(?=[2-5]){_FOURS}|{_FOURS}(?![ -]\d{{1,3}}(?![\d.])))",
+    rf"(?<!\d)\d(?:{_GOES_ON}[ -]?\d){{12,18}}(?!\d)",
     rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++)?",
 ))
 _LATIN = ["bdfgklmnprstvz", "aeiou"]

@@ -44,3 +44,13 @@ def test_surrogates_never_collide(spark):
     assert len(own) == 30 == len({r.surrogate for r in got}) and own.isdisjoint(r.surrogate for r in got)
 
 
+def test_adjacent_values_are_told_apart(spark):
+    """Made-up values in every order, one space between them."""
+    values = ["+1 (826) 555-4081", "+49 30 1234567", "(826) 555-4082", "190.137.223.204", "5927243073273351", "6011 2430 7327 3352", "24ann@example.com"]
+    rows = [(i, v, None) for i, v in enumerate(values)]
+    rows += [(100 + 10 * i + j, f"{v} {w}", None) for i, v in enumerate(values) for j, w in enumerate(values)]
+    got = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, SCHEMA), "k").collect()}
+    for i, v in enumerate(values):
+        assert got[i] != v
+        for j, w in enumerate(values):
+            assert got[100 + 10 * i + j] == f"{got[i]} {got[j]}", (v, w)
