@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\d)"
 _FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
 # Where a number ends, although digits follow: before an IP address, a card number or an e-mail address.
 _GOES_ON = rf"(?![ -](?:{_IP}|\d{{13}}|{_FOURS}|[\p{{L}}\p{{N}}._%+-]++@))"
+# A capitalised word without the ending of a possessive.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?!s?(?!\p{L})))++"
 # Each alternative starts where no longer run of its characters goes on, so that no text is read twice.
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -23,7 +27,7 @@ PATTERN = "|".join((
     r"(?<!\d)\d{13,19}(?!\d)",
     rf"(?<!\d)(?:(?=[2-5]){_FOURS}|{_FOURS}(?![ -]\d{{1,3}}(?![\d.])))",
     rf"(?<!\d)\d(?:{_GOES_ON}[ -]?\d){{12,18}}(?!\d)",
-    rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]++(?: \p{{Lu}}[\p{{L}}'’-]++)?",
+    rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE})\.? {_NAME}(?: {_NAME})?",
 ))
 _LATIN = ["bdfgklmnprstvz", "aeiou"]
 _CYRILLIC = ["бвгдзклмнпрст", "аеиоу"]
@@ -121,10 +125,26 @@ def _written_like(raw: Column, kind: Column, surrogate: Column) -> Column:
     )
 
 
+def _swapped(text: Column, pattern: Column, rewrite: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
+    """``text`` with ``rewrite`` applied to what matches ``pattern`` and ``rest`` to what lies between."""
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), rewrite)
+    between = F.transform(F.split(text, pattern, -1), rest)
+    return F.array_join(F.zip_with(between, F.concat(found, F.array(F.lit(""))), lambda before, after: F.concat(before, after)), "")
+
+
+def _mentions(known: Column) -> Column:
+    """The pattern of further mentions of the names in ``known``, one or two words long; null without names."""
+    names = F.transform(F.filter(F.map_keys(known), lambda k: k.rlike("^(surname|f|m):")), lambda k: F.regexp_replace(k, "^[a-z]+:", ""))
+    longest_first = F.array_join(F.sort_array(names, asc=False), "|")
+    name = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), longest_first, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name, F.lit("(?: "), name, F.lit(")?")))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """All rows of ``docs`` with the personal data in ``text`` replaced.
 
     Found are e-mail addresses, IPv4 addresses, phone numbers, card numbers and names after a title.
+    Names found after a title are also replaced where the same text has them without one.
     Equal values get equal surrogates in all documents, whatever their spelling, and different
     values different ones; without ``key`` they can't be worked out again. Names keep their
     gender and script, numbers their length, separators and first digits. Null and empty texts,
@@ -147,9 +167,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return F.array_join(F.transform(_parts(found), lambda p: _written_like(
             p["raw"], p["kind"], F.element_at(F.col("known"), F.concat_ws(":", p["kind"], p["id"])))), " ")
 
-    between = F.split("text", PATTERN, -1)
-    swapped = F.transform(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), rewrite)
-    changed = rows.join(maps, "same_text").withColumn(
-        "text", F.array_join(F.zip_with(between, F.concat(swapped, F.array(F.lit(""))), lambda before, found: F.concat(before, found)), "")
+    def rename(found: Column) -> Column:
+        words = F.split(found, " ")
+
+        def chosen_for(word: Column, i: Column) -> Column:
+            surname, *first = (F.element_at("known", F.concat(F.lit(f"{kind}:"), F.initcap(word))) for kind in ("surname", "f", "m"))
+            leads = (i == 0) & (F.size(words) == 2)
+            return _written_like(word, F.lit("surname"), F.when(leads, F.coalesce(*first, surname)).otherwise(F.coalesce(surname, *first)))
+
+        return F.array_join(F.transform(words, chosen_for), " ")
+
+    def untitled(piece: Column) -> Column:
+        return F.when(F.col("mentions").isNull(), piece).otherwise(_swapped(piece, F.col("mentions"), rename, lambda rest: rest))
+
+    changed = rows.join(maps.withColumn("mentions", _mentions(F.col("known"))), "same_text").withColumn(
+        "text", _swapped(F.col("text"), F.lit(PATTERN), rewrite, untitled)
     )
     return docs.filter(~has).union(changed.select(*(F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns)))

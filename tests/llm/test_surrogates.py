@@ -54,3 +54,16 @@ def test_adjacent_values_are_told_apart(spark):
         assert got[i] != v
         for j, w in enumerate(values):
             assert got[100 + 10 * i + j] == f"{got[i]} {got[j]}", (v, w)
+
+
+def test_later_mentions_of_a_titled_name(spark):
+    """Made-up people."""
+    text = "Frau Anna Schmidt's dog. Schmidt left; SCHMIDT, Anna Schmidt and Anna's son. Schmidtberg, schmidt and Weber stay."
+    docs = spark.createDataFrame([(1, text, None), (2, "Schmidt alone, a@example.com", None)], SCHEMA)
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    first, last = re.match(r"Frau (\w+) (\w+)'s dog", got[1]).groups()
+    assert {first, last}.isdisjoint({"Anna", "Schmidt"})
+    assert got[1] == (
+        f"Frau {first} {last}'s dog. {last} left; {last.upper()}, {first} {last} and {first}'s son. Schmidtberg, schmidt and Weber stay."
+    )
+    assert got[2].startswith("Schmidt alone, ")
