@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noema.llm import contamination, mixing, quality, repeats, secrets, simhash, surrogates, tokens, toxicity, urls
+from noema.llm import contamination, mixing, quality, repeats, secrets, simhash, surrogates, tokens, topk, toxicity, urls
+from noema.llm.vectors import whole_vectors
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -95,3 +96,10 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that may be a credential, with the verdict on it."""
     docs = _table(spark, tables_dir, "documents")
     return secrets.find_secrets(docs, docs["source"])
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, by inner products of components in 256ths."""
+    vectors = whole_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    best = topk.top_k(vectors, vectors.filter("id % 50 = 0"), k=5)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
