@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noema.llm import contamination, mixing, quality, repeats, secrets, simhash, surrogates, tokens, topk, toxicity, urls
+from noema.llm import contamination, mixing, quality, repeats, secrets, simhash, surrogates, tokens, topk, toxicity, urls, whitening
 from noema.llm.vectors import whole_vectors
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -103,3 +103,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = whole_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=256)
     best = topk.top_k(vectors, vectors.filter("id % 50 = 0"), k=5)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the 16 strongest components, all of variance one."""
+    vectors = whole_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=64, shift=1_000_000)
+    return whitening.whiten(vectors, components=16).withColumnRenamed("id", "vec_id")

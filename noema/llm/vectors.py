@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Components of this size and more have no place in an embedding; sums of their products wouldn't fit 64 bits.
+TOO_LARGE = float(1 << 16)
+
+
 def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int, shift: int = 0) -> DataFrame:
     """``id, x`` with ``x = floor(scale * component) + shift`` for each component, worked out as doubles.
 
-    Rows without a key or a vector are left out, and so are vectors that hold a null, a NaN or an
-    infinity. Other columns are dropped, whatever their names.
+    Rows without a key or a vector are left out, and so are vectors that hold a null, a NaN, an
+    infinity or a component of 65,536 or more. Other columns are dropped, whatever their names.
     """
     plain = rows.select(rows[key].cast("bigint").alias("id"), rows[vector].cast("array<double>").alias("v"))
-    finite = F.forall("v", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))  # NaN is above infinity
-    return plain.filter(F.col("id").isNotNull() & F.col("v").isNotNull() & finite).select(
+    usable = F.forall("v", lambda c: c.isNotNull() & (F.abs(c) < TOO_LARGE))  # NaN exceeds every number
+    return plain.filter(F.col("id").isNotNull() & F.col("v").isNotNull() & usable).select(
         "id", F.transform("v", lambda c: F.floor(c * scale).cast("bigint") + shift).alias("x")
     )
 
