@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import warnings
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +90,15 @@ def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind the surrogates, from the session setting ``spark.noema.surrogateKey``."""
-    return spark.conf.get("spark.noema.surrogateKey", "unset")
+    """The secret behind the surrogates, from the session setting ``spark.noema.surrogateKey``.
+
+    Without the setting a random key is drawn, so nobody can work the surrogates out again, but the
+    next run chooses others.
+    """
+    key = spark.conf.get("spark.noema.surrogateKey", None)
+    if not key:
+        warnings.warn("spark.noema.surrogateKey isn't set: surrogates will differ from run to run", stacklevel=2)
+    return key or token_hex(32)
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _GOES_ON = rf"(?![ -](?:{_IP}|\d{{13}}|{_FOURS}|[\p{{L}}\p{{N}}._%+-]++@))"
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?!s?(?!\p{L})))++"
 # Each alternative starts where no longer run of its characters goes on, so that no text is read twice.
 PATTERN = "|".join((
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     rf"(?<![\d.]){_IP}",
     r"\+[17][ .-]?(?:\(\d{3}\)|\d{3})(?:[ .-]?\d){7}(?!\d)",  # always ten digits
     rf"\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{_GOES_ON}[ .-]?\d){{5,10}}(?!\d)",

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from noema.llm import logistic
 from noema.llm.arrow import with_results
 
-# Labelled documents that a model is fitted on, and words that a lexicon may hold.
+# Labelled documents that a model is fitted on. They also bound the words of its lexicon.
 SAMPLE_ROWS = 12_000
-LEXICON_WORDS = 5_000
 # Words on either side of a match that make its context.
 CONTEXT = 8
 # Words, and states of the automaton, that a task remembers.
@@ -191,7 +190,7 @@ def _open_quotes(text: str, at: set[int]) -> set[int]:
     return out
 
 
-def learn_lexicon(texts: DataFrame, most: int = LEXICON_WORDS) -> dict[str, float]:
+def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Words that stand out in toxic texts, weighted by their log odds, from ``text, label``.
 
     Each text counts a word once. A word needs enough toxic texts that chance doesn't explain it.
@@ -205,7 +204,6 @@ def learn_lexicon(texts: DataFrame, most: int = LEXICON_WORDS) -> dict[str, floa
         .groupBy("word").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
         .filter(F.col("t") >= max(3, toxic // 300)).withColumn("odds", odds)
         .filter(F.col("odds") / F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5)) > 2.4)
-        .orderBy(F.desc(F.col("odds") * F.log1p("t")), "word").limit(most)
     )
     return {r.word: r.odds for r in found.select("word", "odds").collect()}
 

@@ -67,3 +67,15 @@ def test_later_mentions_of_a_titled_name(spark):
         f"Frau {first} {last}'s dog. {last} left; {last.upper()}, {first} {last} and {first}'s son. Schmidtberg, schmidt and Weber stay."
     )
     assert got[2].startswith("Schmidt alone, ")
+
+
+def test_very_long_values(spark):
+    """Made-up values and repetitive texts far longer than any real one."""
+    texts = [
+        "x@" + "a." * 100_000 + "com", "Mr " + "A" + "b" * 200_000, "Mr " + "A'b" * 50_000, "1" * 200_000, "1 " * 100_000,
+        "a." * 100_000, "+1" * 100_000, "Mr " * 60_000, "1.2.3." * 40_000, "@" * 100_000, "A-" * 100_000, "(826) " * 40_000,
+    ]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    assert len(got) == len(texts) and got[0].endswith("@example.org") and len(got[0]) < 40
+    assert [got[i] for i in (3, 5, 9, 10)] == [texts[i] for i in (3, 5, 9, 10)]
