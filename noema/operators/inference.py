@@ -204,13 +204,13 @@ def answer_questions(
     (``graph.candidate_table``). ``max_candidates`` tries only each question's k
     best-ranked candidates and sets ``truncated`` on ``no`` answers that left candidates
     untried; ``min_weight`` drops edges with NULL weight or a weight below it from both
-    hops and ranks the rest again; ``invert_has_part`` searches transitive r_has_part
+    hops; ``invert_has_part`` searches transitive r_has_part
     questions from B towards A. ``index`` is the graph's ``SearchIndex`` when it has been
     built already (it is rebuilt when ``min_weight`` changes the edges).
     """
     if min_weight is not None:
-        kept = cands.drop("rank").filter(F.col("w") >= F.lit(min_weight))
-        cands = g.rank_edges(kept)
+        # Lists are in the order of falling weight, so what stays is the start of each and keeps its ranks.
+        cands = cands.filter(F.col("w") >= F.lit(min_weight))
         index = None
     names = index.names if index is not None else None
     # The prepared questions feed both the search and the final join back: pin them once.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # An opening tag named code, in any letter case, possibly with attributes.
 CODE_OPEN = r"(?i)<code(\s[^>]*)?>"
 
-# The text of the first code element: from its opening tag to the first closing tag.
-CODE_ELEMENT = r"(?is)<code(?:\s[^>]*)?>(.*?)</code\s*>"
+# The text of the first code element: from its opening tag to the first closing tag, or to the end of a page cut short.
+CODE_ELEMENT = r"(?is)<code(?:\s[^>]*)?>(.*?)(?:</code>|\z)"
 
 # A tag inside the payload: '<', characters other than '<' and '>', then '>'.
 INNER_TAG = r"<[^<>]*>"

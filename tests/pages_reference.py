@@ -7,7 +7,6 @@ import re
 import pyarrow.parquet as pq
 
 CODE_OPEN = re.compile(r"<code(\s[^>]*)?>", re.I)
-CODE_ELEMENT = re.compile(r"<code(?:\s[^>]*)?>(.*?)</code\s*>", re.I | re.S)
 INNER_TAG = re.compile(r"<[^<>]*>")
 LONE_QUOTE = re.compile(r"(?<!\w)'|'(?!\w)")
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
@@ -29,10 +28,12 @@ def decode(page: dict) -> tuple[bool, str | None]:
 
 
 def payload(text: str) -> tuple[bool, str | None]:
-    m = CODE_ELEMENT.search(text)
-    if not m:
+    opening = CODE_OPEN.search(text)
+    if not opening:
         return False, None
-    p = INNER_TAG.sub("", m.group(1))
+    rest = text[opening.end():]
+    end = rest.lower().find("</code>")
+    p = INNER_TAG.sub("", rest if end < 0 else rest[:end])
     for entity, char in ENTITIES:
         p = p.replace(entity, char)
     return True, p

@@ -110,3 +110,25 @@ def test_dump_files_read_like_the_page_table(spark, tmp_path):
     assert got == {("tortue", 6, "out"), ("sacré de birmanie", None, "both")}
     payloads = dumps.extract_payload(dumps.scan_dumps(pages))
     assert parsing.parse_edges(parsing.edge_lines(payloads)).count() == 4
+
+
+def test_pages_cut_short_keep_their_text(spark):
+    """The code element of such a page has no closing tag."""
+    import datetime as dt
+
+    from noema.operators import parsing
+    from noema.sources import dumps
+    from test_golden import PAGE
+
+    start, end = PAGE.upper().index("<CODE"), PAGE.upper().index("</CODE>")
+    texts = [PAGE[:end], PAGE[:end] + "</code ", "<p><CODE class='x'>a &lt; b</cODe> c", "<code>", "code>x</code>", PAGE[:start]]
+    rows = [(i, "tortue", 6, "out", dt.datetime(2026, 3, 1), 200, None, bytearray(t.encode())) for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, term string, rel_id int, direction string, fetched_at timestamp, "
+                                        "http_status int, charset string, body binary")
+    payloads = dumps.extract_payload(dumps.scan_dumps(pages))
+    got = {r.page_id: (r.has_code, r.payload) for r in payloads.collect()}
+    assert {i: got[i] for i in (2, 3, 4, 5)} == {2: (True, "a < b"), 3: (True, ""), 4: (False, None), 5: (False, None)}
+    assert got == {i: ref.payload(t) for i, t in enumerate(texts)}
+    edges = parsing.edge_records(parsing.edge_lines(payloads)).filter("reject is null").groupBy("page_id").count()
+    assert {r.page_id: r["count"] for r in edges.collect()} == {0: 4, 1: 4}
+    assert parsing.parse_nodes(parsing.node_lines(payloads.filter("page_id = 0"))).count() > 0
