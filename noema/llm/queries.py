@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noema.llm import contamination, mixing, quality, repeats, secrets, simhash, surrogates, tokens, topk, toxicity, urls, whitening
+from noema.llm.findings import made_up_findings
 from noema.llm.vectors import whole_vectors
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -104,7 +105,7 @@ def surrogate_key(spark: SparkSession) -> str:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that may be a credential, with the verdict on it."""
     docs = _table(spark, tables_dir, "documents")
-    return secrets.find_secrets(docs, docs["source"])
+    return secrets.find_secrets(docs, docs["source"], made_up_findings(spark))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
