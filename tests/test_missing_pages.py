@@ -22,7 +22,7 @@ def read(folder, columns, table):
 def missing_terms(folder):
     """term: (last mark, told by pages)."""
     marks = {}
-    for term, at in read(folder, "term, marked_at", "empty_marks"):
+    for term, at in read(folder, "term, marked_at AT TIME ZONE 'UTC'", "empty_marks"):
         marks[term] = max(at, marks.get(term, at))
     from_pages = ref.missing_terms(folder)
     good = {p["term"] for p in ref.pages(folder) if ref.CODE_OPEN.search(p["body"].decode("latin-1"))}
