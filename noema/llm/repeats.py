@@ -2,59 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noema.llm.arrow import texts_of
 from noema.llm.words import WordHashes, covered, run_hashes
 
-# Words whose windows one task hashes at a time, and bytes of text whose windows meet in one
-# group. Larger executors can take more of both, which makes fewer and longer rows.
+# Words whose windows one task hashes and compares at a time.
 CHUNK_WORDS = 1_000_000
-GROUP_BYTES = 12_000_000
-
-_ZSTD = pa.Codec("zstd", 1)
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compressed columns of one length, each split up by byte position."""
-    body = b"".join(c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
-    return len(columns[0]).to_bytes(8, "little") + _ZSTD.compress(body, asbytes=True)
-
-
-def _unpack(data: bytes, *kinds: type) -> list[np.ndarray]:
-    n, sizes = int.from_bytes(data[:8], "little"), [np.dtype(k).itemsize for k in kinds]
-    body, out, at = np.frombuffer(_ZSTD.decompress(data[8:], n * sum(sizes), asbytes=True), np.uint8), [], 0
-    for kind, size in zip(kinds, sizes):
-        out.append(np.ascontiguousarray(body[at : at + size * n].reshape(size, n).T).view(kind).ravel())
-        at += size * n
-    return out
-
-
-def _pack_places(ids: np.ndarray, starts: np.ndarray, *more: np.ndarray) -> bytes:
-    """Ids and starts in a row differ little from one to the next."""
-    return _pack(np.diff(ids, prepend=0), np.diff(starts, prepend=np.int32(0)), *more)
-
-
-def _unpack_places(data: bytes, *more: type) -> list[np.ndarray]:
-    ids, starts, *rest = _unpack(data, np.int64, np.int32, *more)
-    return [np.cumsum(ids), np.cumsum(starts, dtype=np.int32), *rest]
-
-
-def _by_group(group: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.argsort(group, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        if len(part):
-            yield int(group[part[0]]), _pack_places(*(c[part] for c in columns))
-
-
-# Documents are dealt to groups by doc_id * FACTOR modulo PRIME, in Spark and in numpy alike.
-PRIME, FACTOR = (1 << 31) - 1, 48_271
 
 
 def _repeated(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -68,40 +27,16 @@ def _repeated(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Texts without the words in windows of ``window`` words that an earlier document also has.
-
-    Returns ``doc_id, text, n_words, n_removed``: the words left, joined by single spaces, the
-    words of the input and those removed. Words are runs of anything but ASCII white space;
-    earlier documents are those with a smaller doc_id, as they were before any removal. A null
-    text has no words and stays null. Rows without a doc_id are neither changed nor compared.
-    Equal windows under the same doc_id don't count as repeats of each other, so repeated rows
-    share one result. Other columns are left out.
-
-    Every window of every text is hashed, and equal hashes meet in one group. A task settles
-    repeats among its own texts first and passes on each window only under its smallest id, so
-    that a passage held by many documents reaches its group once per task.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
-
-    def home(ids: np.ndarray) -> np.ndarray:
-        return ids % PRIME * FACTOR % PRIME % groups
+def _windows(docs: DataFrame, window: int) -> DataFrame:
+    """``known, hash, doc_id, start`` of every window; ``known`` ones are repeats already."""
 
     def flush(chunk: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        chunk.sort(key=lambda x: x[0])
         lengths = np.array([len(h) for _, h in chunk], np.int64)
         hashes, text, start = run_hashes(np.concatenate([h for _, h in chunk]), lengths, window)
         start = (start - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
         ids = np.array([i for i, _ in chunk], np.int64)[text]
-        known = _repeated(hashes, ids)
-        rows = [(g, g, data) for g, data in _by_group(home(ids[known]), ids[known], start[known])]
-        hashes, ids, start = hashes[~known], ids[~known], start[~known]
-        group = (((hashes >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)).astype(np.int32)
-        rows += [(g, None, data) for g, data in _by_group(group, ids, start, hashes)]
-        columns = zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["part", "home", "data"])
+        columns = _repeated(hashes, ids), hashes.view(np.int64), ids, start
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["known", "hash", "doc_id", "start"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, chunk, held = WordHashes(), [], 0
@@ -117,44 +52,56 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         if chunk:
             yield flush(chunk)
 
-    def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(table["home"].is_valid()).select(["home", "data"])
-        packed = [_unpack_places(x, np.uint64) for x in table.filter(table["home"].is_null())["data"].to_pylist()]
-        if not packed:
-            return settled
-        ids, starts, hashes = map(np.concatenate, zip(*packed))
-        hit = _repeated(hashes, ids)
-        rows = list(_by_group(home(ids[hit]), ids[hit], starts[hit]))
-        found = pa.table({"home": pa.array([g for g, _ in rows], pa.int32()), "data": pa.array([d for _, d in rows], pa.binary())})
-        return pa.concat_tables([settled, found])
-
-    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
-        packed = [_unpack_places(x) for x in found["data"].to_pylist()]
-        ids, starts = map(np.concatenate, zip(*packed)) if packed else (np.empty(0, np.int64), np.empty(0, np.int32))
-        order = np.argsort(ids, kind="stable")
-        ids, starts = ids[order], starts[order]
-        kept, sizes, removed = [], [], []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary()).to_pylist()):
-            words = (text or b"").split()
-            sizes.append(len(words))
-            own = slice(0, 0) if doc_id is None else slice(*(np.searchsorted(ids, doc_id, side) for side in ("left", "right")))
-            if own.stop > own.start:
-                gone = covered(starts[own], window, len(words))
-                words = [w for w, g in zip(words, gone.tolist()) if not g]
-            removed.append(sizes[-1] - len(words))
-            kept.append(None if text is None else b" ".join(words))
-        return pa.table({
-            "doc_id": texts["doc_id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
-            "n_words": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-        })
+    return docs.filter("doc_id is not null and text is not null").mapInArrow(
+        hash_windows, "known boolean, hash long, doc_id long, start int"
+    )
+
+
+def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """Texts without the words in windows of ``window`` words that an earlier document also has.
+
+    Returns ``doc_id, text, n_words, n_removed``: the words left, joined by single spaces, the
+    words of the input and those removed. Words are runs of anything but ASCII white space;
+    earlier documents are those with a smaller doc_id, as they were before any removal. A null
+    text has no words and stays null. Rows without a doc_id are neither changed nor compared.
+    Equal windows under the same doc_id don't count as repeats of each other, so repeated rows
+    share one result. Other columns are left out.
 
+    Every window of every text is hashed, and each hash finds its smallest doc_id. A task settles
+    repeats among its own texts first and compares each hash only under its smallest id, so that
+    a passage held by many documents is compared once per task.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Settled windows need no company: by their places they spread over all partitions.
+    group = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("hash"))
+    first = F.min("doc_id").over(Window.partitionBy("known", "hash"))
     repeats = (
-        docs.filter("doc_id is not null and text is not null")
-        .mapInArrow(hash_windows, "part int, home int, data binary")
-        .groupBy("part").applyInArrow(compare, "home int, data binary")
+        _windows(docs, window).withColumn("hash", group)
+        .withColumn("first", first).filter(F.col("known") | (F.col("doc_id") > F.col("first")))
+        .groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("start").alias("starts"))
     )
-    place = F.pmod(F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(PRIME)) * FACTOR, F.lit(PRIME)) % groups
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, removed = [], [], []
+            starts = batch.column("starts")
+            for k, text in enumerate(texts_of(batch)):
+                words = text.split()
+                sizes.append(len(words))
+                if starts[k].is_valid:
+                    gone = covered(starts[k].values.to_numpy(), window, len(words))
+                    words = [w for w, g in zip(words, gone.tolist()) if not g]
+                removed.append(sizes[-1] - len(words))
+                kept.append(b" ".join(words) if batch.column("text")[k].is_valid else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
+                names=["doc_id", "text", "n_words", "n_removed"],
+            )
+
+    # Rows without an id take part in the join under a key of their own, which spreads them out.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
     return (
-        docs.withColumn("home", place.cast("int")).groupBy("home").cogroup(repeats.groupBy("home"))
-        .applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+        docs.join(repeats, (key == F.col("of")) & F.col("doc_id").isNotNull(), "left")
+        .select("doc_id", "text", "starts")
+        .mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
     )
