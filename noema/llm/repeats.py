@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +28,88 @@ def _repeated(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """``known, hash, doc_id, start`` of every window; ``known`` ones are repeats already."""
+def _anchors(hashes: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    """For every window in order, the smallest hash of the runs of half its length inside it.
 
-    def flush(chunk: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        lengths = np.array([len(h) for _, h in chunk], np.int64)
-        hashes, text, start = run_hashes(np.concatenate([h for _, h in chunk]), lengths, window)
-        start = (start - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
-        ids = np.array([i for i, _ in chunk], np.int64)[text]
-        columns = _repeated(hashes, ids), hashes.view(np.int64), ids, start
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["known", "hash", "doc_id", "start"])
+    Equal windows have equal anchors, and windows close to each other mostly share one.
+    """
+    half = max(1, window // 2)
+    runs, _, _ = run_hashes(hashes, lengths, half)
+    low, width, inside = runs, 1, window - half + 1
+    while width < inside:
+        step = min(width, inside - width)
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    count = lengths - window + 1
+    skipped = np.cumsum(lengths - half + 1) - (lengths - half + 1) - (np.cumsum(count) - count)
+    return low[np.arange(count.sum()) + np.repeat(skipped, count)]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
+    """Ids, numbers of words, word hashes and shared anchors, where given, of texts long enough for a window."""
+    cache, chunk, held = WordHashes(), [], 0
+    for batch in batches:
+        shared = batch.column("shared") if "shared" in batch.schema.names else repeat(None)
+        for doc_id, text, anchors in zip(batch.column("doc_id").to_pylist(), texts_of(batch), shared):
+            words = text.split()
+            if len(words) >= window:
+                chunk.append((doc_id, len(words), cache.of(words), None if anchors is None else anchors.values.to_numpy()))
+                held += len(words)
+            if held >= CHUNK_WORDS:
+                ids, lengths, hashes, known = zip(*chunk)
+                yield np.array(ids, np.int64), np.array(lengths, np.int64), np.concatenate(hashes), list(known)
+                chunk, held = [], 0
+    if chunk:
+        ids, lengths, hashes, known = zip(*chunk)
+        yield np.array(ids, np.int64), np.array(lengths, np.int64), np.concatenate(hashes), list(known)
+
+
+def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``owner, shared``: the anchors in each document that another one has as well."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lengths, hashes, _ in _chunks(batches, window):
+            pairs = np.empty(int((lengths - window + 1).sum()), [("anchor", np.uint64), ("id", np.int64)])
+            pairs["anchor"], pairs["id"] = _anchors(hashes, lengths, window), np.repeat(ids, lengths - window + 1)
+            fresh = np.ones(len(pairs), bool)
+            fresh[1:] = pairs[1:] != pairs[:-1]
+            pairs = np.unique(pairs[fresh])
+            # Of documents that share an anchor here, only the first has to look for others elsewhere.
+            first = np.ones(len(pairs), bool)
+            first[1:] = pairs["anchor"][1:] != pairs["anchor"][:-1]
+            known = ~first
+            known[:-1] |= ~first[1:]
+            for rows, settled in ((pairs[known], True), (pairs[first], False)):
+                columns = np.full(len(rows), settled), rows["anchor"].view(np.int64), rows["id"]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["known", "anchor", "doc_id"])
+
+    found = docs.mapInArrow(find, "known boolean, anchor long, doc_id long")
+    # Settled rows need no company: they spread over all partitions.
+    group = Window.partitionBy("known", F.when(F.col("known"), F.xxhash64("anchor", "doc_id")).otherwise(F.col("anchor")))
+    return (
+        found.select("*", F.min("doc_id").over(group).alias("low"), F.max("doc_id").over(group).alias("high"))
+        .filter("known or low < high").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("anchor").alias("shared"))
+    )
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, chunk, held = WordHashes(), [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                words = text.split()
-                if len(words) >= window:
-                    chunk.append((doc_id, cache.of(words)))
-                    held += len(words)
-                if held >= CHUNK_WORDS:
-                    yield flush(chunk)
-                    chunk, held = [], 0
-        if chunk:
-            yield flush(chunk)
-
-    return docs.filter("doc_id is not null and text is not null").mapInArrow(
-        hash_windows, "known boolean, hash long, doc_id long, start int"
+
+def _repeats(docs: DataFrame, window: int) -> DataFrame:
+    """``owner, starts``: where the windows begin that a document with a smaller id has as well."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lengths, words, shared in _chunks(batches, window):
+            hashes, text, start = run_hashes(words, lengths, window)
+            anchors = np.split(_anchors(words, lengths, window).view(np.int64), np.cumsum(lengths - window + 1)[:-1])
+            live = np.concatenate([np.isin(a, s) for a, s in zip(anchors, shared)])
+            start = (start - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)[live]
+            hashes, owner = hashes[live], ids[text[live]]
+            columns = _repeated(hashes, owner), hashes.view(np.int64), owner, start
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["known", "hash", "doc_id", "start"])
+
+    found = docs.mapInArrow(find, "known boolean, hash long, doc_id long, start int")
+    group = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("hash"))
+    return (
+        found.withColumn("hash", group).withColumn("low", F.min("doc_id").over(Window.partitionBy("known", "hash")))
+        .filter("known or doc_id > low").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("start").alias("starts"))
     )
 
 
@@ -67,19 +123,21 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Equal windows under the same doc_id don't count as repeats of each other, so repeated rows
     share one result. Other columns are left out.
 
-    Every window of every text is hashed, and each hash finds its smallest doc_id. A task settles
-    repeats among its own texts first and compares each hash only under its smallest id, so that
-    a passage held by many documents is compared once per task.
+    Each hash of a window finds its smallest doc_id. Most windows are spared the way there: every
+    window has an anchor, the smallest hash of the shorter runs inside it, and a window whose anchor
+    no other document has can't repeat. A task settles what its own texts share first and passes
+    each hash on under its smallest id only, so a passage held by many documents meets once per task.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Settled windows need no company: by their places they spread over all partitions.
-    group = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("hash"))
-    first = F.min("doc_id").over(Window.partitionBy("known", "hash"))
-    repeats = (
-        _windows(docs, window).withColumn("hash", group)
-        .withColumn("first", first).filter(F.col("known") | (F.col("doc_id") > F.col("first")))
-        .groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("start").alias("starts"))
-    )
+    # Rows without an id take part in the joins under a key of their own, which spreads them out.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+
+    def with_lists(lists: DataFrame) -> DataFrame:
+        return docs.join(lists, (key == F.col("owner")) & F.col("doc_id").isNotNull(), "left").drop("owner")
+
+    anchored = with_lists(_shared_anchors(docs.filter("doc_id is not null and text is not null"), window))
+    text = F.when(F.col("shared").isNotNull(), F.col("text")).alias("text")
+    repeats = _repeats(anchored.select("doc_id", text, "shared"), window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,10 +156,4 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 names=["doc_id", "text", "n_words", "n_removed"],
             )
 
-    # Rows without an id take part in the join under a key of their own, which spreads them out.
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    return (
-        docs.join(repeats, (key == F.col("of")) & F.col("doc_id").isNotNull(), "left")
-        .select("doc_id", "text", "starts")
-        .mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
-    )
+    return with_lists(repeats).mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
