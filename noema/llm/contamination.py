@@ -1,176 +1,125 @@
-"""Benchmark passages inside training texts, found through positional inverted indexes."""
+"""Benchmark passages inside training texts, found in a stored positional inverted index."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import repeat
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noema import session
-from noema.llm.arrow import with_results
-from noema.llm.words import covered
-
-# Bytes of benchmark text searched for in one pass over the documents, words of text in one
-# index, and starting points compared at once.
-BLOCK_BYTES = 16_000_000
-INDEX_WORDS = 2_000_000
-CANDIDATES = 2_000_000
-
-# Letters and digits, and every character beyond ASCII, make words; A-Z count as a-z.
-_FOLD = bytes(
-    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
-)
-
-
-def benchmark_words(text: bytes) -> list[bytes]:
-    return text.translate(_FOLD).split()
-
-
-class Phrases:
-    """The distinct windows of a block of benchmark items, as rows of term numbers."""
-
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.window = window
-        self.terms: dict[bytes, int] = {}
-        rows: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            ids = [self.terms.setdefault(w, len(self.terms) + 1) for w in benchmark_words(text)]
-            for at in range(max(1, len(ids) - window + 1) if ids else 0):
-                rows.setdefault(tuple(ids[at : at + window]), set()).add(item)
-        self.items = [sorted(x) for x in rows.values()]
-        self.size = np.array([len(r) for r in rows], np.int64)
-        self.rows = np.zeros((len(rows), window), np.int32)
-        for k, row in enumerate(rows):
-            self.rows[k, : len(row)] = row
-
-
-class Postings:
-    """Positional inverted index of some texts, for the terms of a benchmark block."""
-
-    def __init__(self, texts: list[list[bytes]], phrases: Phrases):
-        lengths = np.array([len(t) + phrases.window for t in texts], np.int64)  # a gap after each text
-        self.first = np.cumsum(lengths) - lengths
-        self.term_at = np.zeros(int(lengths.sum()) + phrases.window, np.int32)
-        for at, words in zip(self.first, texts):
-            self.term_at[at : at + len(words)] = np.fromiter(map(phrases.terms.get, words, repeat(0)), np.int32, len(words))
-        places = np.flatnonzero(self.term_at)
-        self.places = places[np.argsort(self.term_at[places], kind="stable")]
-        self.count = np.bincount(self.term_at[places], minlength=len(phrases.terms) + 1)
-        self.begin = np.cumsum(self.count) - self.count
-
-    def text_of(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first, places, side="right") - 1
-
-    def search(self, phrases: Phrases, near: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Triples of window numbers, places and whether the window stands there word for word.
-
-        Each window starts from the posting list of its rarest term and is narrowed by its other
-        terms from rare to common. An exact match has every term at its own offset. Otherwise all
-        terms must occur within ``near`` words of the rarest one, in any order.
-        """
-        count = np.where(phrases.rows > 0, self.count[phrases.rows], np.iinfo(np.int64).max)
-        possible = np.flatnonzero((count.min(axis=1) > 0) & (phrases.size > 0))
-        order = np.argsort(count[possible], axis=1, kind="stable")
-        lists = count[possible, order[:, 0]]
-        for part in np.split(np.arange(len(possible)), np.flatnonzero(np.diff(np.cumsum(lists) // CANDIDATES)) + 1):
-            if not len(part):
-                continue
-            at = np.repeat(part, lists[part])
-            nth = np.arange(len(at)) - np.repeat(np.cumsum(lists[part]) - lists[part], lists[part])
-            window, offset = possible[at], order[at, 0]
-            anchor = self.places[self.begin[phrases.rows[window, offset]] + nth]
-            start, live = anchor - offset, np.flatnonzero(anchor >= offset)
-            for k in range(1, phrases.window):
-                column = order[at[live], k]
-                term = phrases.rows[window[live], column]
-                live = live[(term == 0) | (self.term_at[start[live] + column] == term)]
-            yield window[live], start[live], np.ones(len(live), bool)
-            if near:
-                live = np.arange(len(at))
-                key = self._keys()
-                for k in range(1, phrases.window):
-                    term = phrases.rows[window[live], order[at[live], k]].astype(np.int64)
-                    low = term * len(self.term_at) + np.maximum(anchor[live] - near, self.first[self.text_of(anchor[live])])
-                    found = key[np.minimum(np.searchsorted(key, low), len(key) - 1)]
-                    top = term * len(self.term_at) + anchor[live] + near
-                    inside = (found >= low) & (found <= top)
-                    inside &= self.text_of(found % len(self.term_at)) == self.text_of(anchor[live])
-                    live = live[(term == 0) | inside]
-                yield window[live], anchor[live], np.zeros(len(live), bool)
-
-    def _keys(self) -> np.ndarray:
-        return self.term_at[self.places].astype(np.int64) * len(self.term_at) + self.places
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-    block, held = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        if item is None or text is None:
-            continue
-        block.append((item, text.encode()))
-        held += len(text)
-        if held >= BLOCK_BYTES:
-            yield block
-            block, held = [], 0
-    yield block
-
-
-def _with_matches(docs: DataFrame, keep: list[str], benchmark: DataFrame, window: int, near: int) -> DataFrame:
-    """``row, n_words, hits, items, near_items``; see ``benchmark_matches``."""
-
-    def searching(phrases: Phrases) -> Callable[[], Callable[[list[bytes]], list]]:
-        def search(texts: list[list[bytes]]) -> list[tuple]:
-            index = Postings(texts, phrases)
-            exact: dict[int, set[tuple[int, int]]] = {}
-            close: dict[int, set[int]] = {}
-            for windows, places, word_for_word in index.search(phrases, near):
-                for text, w, place, e in zip(index.text_of(places).tolist(), windows.tolist(), places.tolist(), word_for_word.tolist()):
-                    close.setdefault(text, set()).add(w)
-                    if e:
-                        exact.setdefault(text, set()).add((place - int(index.first[text]), w))
-            out = []
-            for k, words in enumerate(texts):
-                hit = np.zeros(len(words), bool)
-                for size in {int(phrases.size[w]) for _, w in exact.get(k, ())}:
-                    starts = np.array([s for s, w in exact[k] if phrases.size[w] == size], np.int64)
-                    hit |= covered(starts, size, len(words))
-                items = {i for _, w in exact.get(k, ()) for i in phrases.items[w]}
-                nearby = {i for w in close.get(k, ()) for i in phrases.items[w]} if near else set()
-                out.append((len(words), np.flatnonzero(hit).tolist(), sorted(items), sorted(nearby)))
-            return out
-
-        def per_batch(texts: list[bytes]) -> list:
-            rows, some, held = [], [], 0
-            for text in texts:
-                some.append(benchmark_words(text))
-                held += len(some[-1])
-                if held >= INDEX_WORDS:
-                    rows += search(some)
-                    some, held = [], 0
-            rows += search(some) if some else []
-            kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.string()))
-            return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-
-        return lambda: per_batch
-
-    schema = "n_words long, hits array<int>, items array<string>, near_items array<string>"
-    lists = ("hits", "items", "near_items")
-    found = None
-    for block in _blocks(benchmark):
-        if found is None:
-            found = with_results(docs, keep, schema, searching(Phrases(block, window)))
-            continue
-        # Further blocks search the same rows again and add to what the earlier ones found.
-        found = session.pin(found)
-        again = found.select(F.struct("row", *lists).alias("before"), F.col("row.text").alias("text"))
-        found = with_results(again, ["before"], schema, searching(Phrases(block, window))).select(
-            "row.before.row", "n_words", *(F.array_union(f"row.before.{c}", c).alias(c) for c in lists)
-        )
-    return found
+from noema.llm.postings import postings, term_lists
+from noema.plans.common import write_table
+
+# Posting lists intersected first: those of a window's rarest terms.
+LEADS = 3
+
+
+def _leads(passages: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """``passage, need, offset, term``: the rarest terms of every window whose terms all occur.
+
+    Overlapping windows mostly share their rarest terms, so that a passage has few of them.
+    """
+    counts = index.filter("term is not null").groupBy("term").agg(F.count("*").alias("n"))
+    placed = passages.select("passage", F.posexplode("terms").alias("offset", "term")).join(counts, "term", "left")
+    size = F.least(F.lit(window), F.size("terms"))
+
+    def rarest(at: Column) -> Column:
+        part = F.slice("terms", at + 1, size)
+        by_count = F.array_sort(F.transform(part, lambda t: F.struct(t["n"], t["offset"], t["term"])))
+        return F.when(F.forall(part, lambda t: t["n"].isNotNull()), F.slice(by_count, 1, LEADS))
+
+    lists = placed.groupBy("passage").agg(F.array_sort(F.collect_list(F.struct("offset", "term", "n"))).alias("terms"))
+    starts = F.transform(F.sequence(F.lit(0), F.size("terms") - size), rarest)
+    leads = F.explode(F.flatten(F.filter(starts, lambda s: s.isNotNull())))
+    return (
+        lists.select("passage", F.least(F.lit(LEADS), size).alias("need"), leads.alias("lead"))
+        .select("passage", "need", "lead.offset", "lead.term").distinct()
+    )
+
+
+def _runs(found: DataFrame) -> DataFrame:
+    """``passage, text, at, first, n``: runs of neighbouring offsets that hold a whole window.
+
+    ``found`` has the offsets of a passage whose terms were met, for each frame ``at`` of a text.
+    """
+    frame = ["passage", "text", "at"]
+    nth = F.row_number().over(Window.partitionBy(*frame).orderBy("offset"))
+    return (
+        found.withColumn("run", F.col("offset") - nth).groupBy(*frame, "size", "run")
+        .agg(F.min("offset").alias("first"), F.count("*").alias("n")).filter("n >= size").select(*frame, "first", "n")
+    )
+
+
+def _exact(index: DataFrame, hits: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
+    """``passage, text, start, stop``: stretches of texts that repeat a window or more word for word.
+
+    Each posting, moved back by its term's offset, tells where the passage would begin. Where the
+    lists of enough rare terms agree, those of all its terms are compared.
+    """
+    begins = (F.col("place") - F.col("offset")).alias("at")
+    agreed = hits.groupBy("passage", "text", "need", begins).count().filter("count >= need")
+    spots = write_table(agreed.select("passage", "text", "at"), f"{folder}/spots")
+    expected = spots.join(terms, "passage").withColumn("place", F.col("at") + F.col("offset"))
+    lists = index.join(spots.select("text").distinct(), "text", "left_semi")
+    runs = _runs(expected.join(lists, ["text", "place", "term"]))
+    start = F.col("at") + F.col("first")
+    return runs.select("passage", "text", start.alias("start"), (start + F.col("n")).alias("stop"))
+
+
+def _close(index: DataFrame, hits: DataFrame, terms: DataFrame, exact: DataFrame, near: int, folder: str) -> DataFrame:
+    """``passage, text`` where all words of a window lie within ``near`` words, beyond the ``exact`` pairs.
+
+    Texts are laid out in overlapping cells of twice that length, so that each such stretch lies in
+    the cell of its first word.
+    """
+    cell = F.floor(F.col("place") / near)
+    cells = F.explode(F.array(cell, cell - 1)).alias("cell")
+    together = (
+        hits.select("passage", "text", "need", "offset", cells).distinct()
+        .groupBy("passage", "text", "need", "cell").count().filter("count >= need")
+        .join(exact.select("passage", "text").distinct(), ["passage", "text"], "left_anti")
+    )
+    spots = write_table(together.select("passage", "text", "cell"), f"{folder}/close_spots")
+    lists = index.join(spots.select("text").distinct(), "text", "left_semi").select("text", "place", "term", cells)
+    inside = lists.join(spots, ["text", "cell"]).join(terms, ["passage", "term"])
+    firsts = inside.filter(cell == F.col("cell")).select("passage", "text", "cell", F.col("place").alias("at")).distinct()
+    found = inside.join(firsts, ["passage", "text", "cell"]).filter(f"place >= at and place < at + {near}")
+    return _runs(found.select("passage", "text", "at", "offset", "size").distinct()).select("passage", "text").distinct()
+
+
+def _search(docs: DataFrame, key: Column, benchmark: DataFrame, window: int, near: int) -> DataFrame:
+    """``key, n_words, n_hit, items, near_items`` for every row of ``docs``."""
+    folder = session.run_dir(docs.sparkSession, "benchmark_search")
+    named = benchmark.filter(benchmark["item_id"].isNotNull() & benchmark["text"].isNotNull())
+    lists = term_lists(named, named["item_id"].cast("string")).filter(F.size("terms") > 0)
+    items = write_table(lists.select(F.col("key").alias("item"), F.xxhash64("terms").alias("passage"), "terms"), f"{folder}/items")
+    passages = write_table(items.select("passage", "terms").dropDuplicates(["passage"]), f"{folder}/passages")
+    terms = passages.select(
+        "passage", F.least(F.lit(window), F.size("terms")).alias("size"), F.posexplode("terms").alias("offset", "term")
+    )
+
+    index = write_table(postings(docs, key, terms), f"{folder}/postings")
+    leads = write_table(_leads(passages, index, window), f"{folder}/leads")
+    hits = index.join(leads, "term")
+    exact = write_table(_exact(index, hits, terms, folder), f"{folder}/exact")
+
+    def listed(pairs: DataFrame, name: str) -> DataFrame:
+        named = pairs.select("passage", "text").distinct().join(items.select("passage", "item"), "passage")
+        return named.groupBy("text").agg(F.array_sort(F.collect_set("item")).alias(name))
+
+    earlier = Window.partitionBy("text").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = exact.select("text", "start", "stop").distinct().withColumn("covered", F.max("stop").over(earlier))
+    fresh = F.greatest(F.lit(0), F.col("stop") - F.greatest("start", "covered"))
+    results = stretches.groupBy("text").agg(F.sum(fresh).alias("n_hit")).join(listed(exact, "items"), "text", "full")
+    if near:
+        pairs = exact.select("passage", "text").union(_close(index, hits, terms, exact, near, folder))
+        results = results.join(listed(pairs, "near_items"), "text", "full")
+    else:
+        results = results.withColumn("near_items", F.lit(None).cast("array<string>"))
+    none = F.array().cast("array<string>")
+    return index.filter("term is null").join(results, "text", "left").select(
+        "key", F.col("place").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"),
+    )
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, near: int = 0) -> DataFrame:
@@ -179,26 +128,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, n
     A window is ``window`` consecutive words of a benchmark item, or the whole of a shorter item.
     ``n_hit`` counts the words of the document inside any exact occurrence of a window, ``items``
     lists the ids of the items concerned. With ``near`` above 0, ``near_items`` lists the items
-    with a window whose words all occur within ``near`` words of its rarest one, in any order;
-    exact matches are among them.
-
-    Each task indexes the texts it reads, so no posting crosses the network. The benchmark is
-    taken in blocks of bounded size. Null and empty texts have no words; items without words
-    match nothing. Rows with null or repeated ids are judged one by one. Other columns are left out.
+    with a window whose words all lie within ``near`` consecutive words of the document, in any
+    order; items with exact matches are among them.
+
+    The postings of all terms that the benchmark uses are written to the shared folder. The search
+    joins them with the benchmark's rarest terms first; both sides are distributed tables. Terms
+    are compared by 64-bit hashes. Null and empty texts have no words; items without words or
+    without an id match nothing. Rows with null or repeated ids are judged one by one. Other
+    columns are left out.
     """
-    keep = ["doc_id", "text"] if _needs_more(benchmark) else ["doc_id"]
-    return _with_matches(docs, keep, benchmark, window, near).select(
-        "row.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.array_sort("items").alias("items"),
-        F.array_sort("near_items").alias("near_items"),
-    )
-
-
-def _needs_more(benchmark: DataFrame) -> bool:
-    """Whether the benchmark takes more than one block, so that rows must keep their text."""
-    return (benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) >= BLOCK_BYTES
+    return _search(docs, docs["doc_id"], benchmark, window, near).withColumnRenamed("key", "doc_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that don't hold ``percent`` of benchmark words or more."""
-    found = _with_matches(docs, docs.columns, benchmark, window, 0)
-    return found.filter((F.size("hits") == 0) | (F.size("hits") * 100 < F.col("n_words") * percent)).select("row.*")
+    """The rows of ``docs``, with all their columns, that don't hold ``percent`` of benchmark words or more.
+
+    Rows with the same text share one verdict, so the texts' digests lead back to the rows.
+    """
+    digest = F.unhex(F.md5(docs["text"].cast("string")))
+    found = _search(docs, digest, benchmark, window, 0)
+    bad = found.filter((F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * percent)).select("key").distinct()
+    return docs.join(bad, digest == bad["key"], "left_anti")

@@ -27,12 +27,8 @@ def expected(docs, items, window, near):
                     if own[k : k + len(part)] == part:
                         hit.update(range(k, k + len(part)))
                         found.add(str(item))
-                places = [{k for k, o in enumerate(own) if o == p} for p in part]
-                rare = {p: sum(o == p for _, t, _ in docs for o in words(t)) for p in part}
-                if min(rare.values()) and near:
-                    anchors = places[min(range(len(part)), key=lambda j: rare[part[j]])]
-                    if any(all(any(abs(k - a) <= near for k in p) for p in places) for a in anchors):
-                        close.add(str(item))
+                if near and any(set(part) <= set(own[k : k + near]) for k in range(len(own))):
+                    close.add(str(item))
         out.append((i, len(own), len(hit), sorted(found), sorted(close | found) if near else []))
     return sorted(out, key=repr)
 
@@ -49,30 +45,27 @@ def tables():
     return docs, items
 
 
-@pytest.mark.parametrize("window,near", [(5, 0), (3, 0)])
+@pytest.mark.parametrize("window,near", [(5, 0), (3, 4), (6, 8)])
 def test_same_as_comparing_everywhere(spark, tables, window, near):
     docs, items = tables
     got = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS), window, near)
     assert sorted(map(tuple, got.collect()), key=repr) == expected(docs, items, window, near)
 
 
-def test_nearby_words_in_any_order(spark, tables):
+def test_small_chunks_give_the_same(spark, tables, monkeypatch):
     docs, items = tables
-    got = benchmark_matches(spark.createDataFrame(docs, DOCS).coalesce(1), spark.createDataFrame(items, ITEMS), 4, 5)
-    want = {repr(r[:4]): set(r[4]) for r in expected(docs, items, 4, 5)}
-    for row in got.collect():
-        assert set(row["items"]) <= set(row.near_items)
-        # Ties for the rarest word may be broken either way.
-        assert len(set(row.near_items) ^ want[repr(tuple(row)[:4])]) <= 4
+    monkeypatch.setattr("noema.llm.postings.CHUNK_BYTES", 60)
+    got = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS), 5)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(docs, items, 5, 0)
 
 
-def test_blocks_and_small_indexes_give_the_same(spark, tables, monkeypatch):
+def test_more_terms_indexed_than_asked_for(spark, tables, monkeypatch):
+    """With few slots every term shares one with a wanted term."""
     docs, items = tables
-    monkeypatch.setattr("noema.llm.contamination.BLOCK_BYTES", 150)
-    monkeypatch.setattr("noema.llm.contamination.INDEX_WORDS", 60)
-    monkeypatch.setattr("noema.llm.contamination.CANDIDATES", 50)
-    got = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS), 5)
-    assert sorted(map(tuple, got.collect()), key=repr) == expected(docs, items, 5, 0)
+    monkeypatch.setattr("noema.llm.postings.SLOTS", 1 << 15)
+    docs = [(i, t and t + " zz" * 3, x) for i, t, x in docs]
+    got = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items[:3], ITEMS), 3, 4)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(docs, items[:3], 3, 4)
 
 
 def test_contaminated_rows_go_and_others_keep_their_columns(spark, tables):
