@@ -17,9 +17,7 @@ _FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
 _GOES_ON = rf"(?![ -](?:{_IP}|\d{{13}}|{_FOURS}|[\p{{L}}\p{{N}}._%+-]++@))"
 # A capitalised word without the ending of a possessive.
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?!s?(?!\p{L})))++"
-# Each alternative starts where no longer run of its characters goes on, so that no text is read twice.
-PATTERN = "|".join((
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+_NUMBERS = "|".join((
     rf"(?<![\d.]){_IP}",
     r"\+[17][ .-]?(?:\(\d{3}\)|\d{3})(?:[ .-]?\d){7}(?!\d)",  # always ten digits
     rf"\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{_GOES_ON}[ .-]?\d){{5,10}}(?!\d)",
@@ -27,7 +25,14 @@ PATTERN = "|".join((
     r"(?<!\d)\d{13,19}(?!\d)",
     rf"(?<!\d)(?:(?=[2-5]){_FOURS}|{_FOURS}(?![ -]\d{{1,3}}(?![\d.])))",
     rf"(?<!\d)\d(?:{_GOES_ON}[ -]?\d){{12,18}}(?!\d)",
-    rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE})\.? {_NAME}(?: {_NAME})?",
+))
+_INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}".split("|")}))
+# Each alternative starts where no longer run of its characters goes on, so that no text is read twice.
+# Numbers and names are only tried at characters that can begin them, which most can't.
+PATTERN = "|".join((
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    rf"(?=[\d+(])(?:{_NUMBERS})",
+    rf"(?=[{_INITIALS}])(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE})\.? {_NAME}(?: {_NAME})?",
 ))
 _LATIN = ["bdfgklmnprstvz", "aeiou"]
 _CYRILLIC = ["бвгдзклмнпрст", "аеиоу"]
@@ -152,7 +157,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text").cast("string")
     has = F.coalesce(text.rlike(PATTERN), F.lit(False))
-    rows = docs.filter(has).select(F.struct(*docs.columns).alias("row"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("same_text"))
+    # Kept, so that the search through all texts isn't repeated for the few that hold personal data.
+    rows = session.pin(docs.filter(has).select(F.struct(*docs.columns).alias("row"), F.unhex(F.sha2(text, 256)).alias("same_text")))
+    rows = rows.withColumn("text", F.col("row.text").cast("string"))
     spans = (
         rows.select("same_text", F.explode(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), _parts)))).alias("p"))
         .filter("p.kind <> ''").select("same_text", "p.kind", "p.id").distinct()
