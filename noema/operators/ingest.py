@@ -17,19 +17,18 @@ from noema.sources import dumps
 BULK_SNAPSHOT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 BULK_SNAPSHOT_SECONDS = calendar.timegm(BULK_SNAPSHOT.utctimetuple())
 
+EDGE_VALUES = ["rid", "node1", "node2", "type", "w"]
 
-def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFrame:
-    """One audit row per page: outcome and the rows it yields.
+
+def page_outcomes(read: DataFrame) -> DataFrame:
+    """One audit row per page of ``dumps.read_pages``: outcome and the rows it yields.
 
     ``outcome`` is the first that applies of ``bad_encoding``, ``server_error``,
     ``no_code``, ``empty`` (no node or edge data line) and ``parsed``. ``nodes_kept`` and
     ``edges_kept`` count the distinct node and edge ids the page itself keeps,
-    ``lines_dropped`` its data lines the parsers drop. ``payloads`` may be given when the
-    pages were extracted already.
+    ``lines_dropped`` its data lines the parsers drop.
     """
-    scanned = dumps.scan_dumps(pages)
-    if payloads is None:
-        payloads = dumps.extract_payload(scanned)
+    payloads = read.filter("decode_ok")
     nodes = parsing.node_records(parsing.node_lines(payloads))
     edges = parsing.edge_records(parsing.edge_lines(payloads))
     # A page yields one row per id it keeps (a self-loop on a two-way page is listed both
@@ -45,9 +44,6 @@ def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFr
         F.count_distinct(F.when(F.col("_kept") & (F.col("_sec") == "edge"), F.col("_id"))).alias("edges_kept"),
         F.sum((~F.col("_kept")).cast("long")).alias("lines_dropped"),
     )
-    flags = scanned.select("page_id", "term", "rel_id", "direction", "fetched_at", "http_status", "decode_ok").join(
-        payloads.select("page_id", "has_code"), "page_id", "left"
-    )
     outcome = (
         F.when(~F.col("decode_ok"), F.lit("bad_encoding"))
         .when(F.col("http_status") != 200, F.lit("server_error"))
@@ -58,7 +54,7 @@ def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFr
     counted = F.col("outcome").isin("parsed", "empty")
     zero = F.lit(0).cast("bigint")
     return (
-        flags.join(counts, "page_id", "left")
+        read.drop("payload").join(counts, "page_id", "left")
         .withColumn("outcome", outcome)
         .select(
             "page_id", "term", "rel_id", "direction", "fetched_at", "http_status", "outcome",
@@ -71,7 +67,7 @@ def page_outcomes(pages: DataFrame, payloads: DataFrame | None = None) -> DataFr
 
 def ingested_pairs(pages: DataFrame) -> DataFrame:
     """``(term, rel_id)`` of every page whose raw body holds a code element."""
-    return pages.filter(dumps.raw_has_code(F.col("body"))).select("term", "rel_id").distinct()
+    return pages.filter(dumps.code_flag(pages)).select("term", "rel_id").distinct()
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:

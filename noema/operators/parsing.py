@@ -154,11 +154,11 @@ def find_missing_terms(pages: DataFrame) -> DataFrame:
     A server error alone never marks a term missing, and one page with a code element
     clears it.
     """
-    from noema.sources.dumps import raw_has_code
+    from noema.sources.dumps import code_flag
 
     per_term = pages.groupBy("term").agg(
         F.sum((F.col("http_status") == 200).cast("long")).alias("pages"),
         F.max(F.when(F.col("http_status") == 200, F.col("fetched_at"))).alias("last_fetched_at"),
-        F.max(raw_has_code(F.col("body")).cast("int")).alias("_code"),
+        F.max(code_flag(pages).cast("int")).alias("_code"),
     )
     return per_term.filter((F.col("pages") > 0) & (F.col("_code") == 0)).select("term", "pages", "last_fetched_at")

@@ -9,7 +9,9 @@ from noema import session
 from noema.operators import graph as g
 from noema.operators import inference as inf
 from noema.operators import ingest, parsing
+from noema.plans import stored
 from noema.plans.common import load_candidates, load_graph, output_dir, write_table
+from noema.plans.incremental import ingest_new_pages
 from noema.sources import dumps
 from noema.sources import tables as t
 
@@ -71,16 +73,17 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, base: str) -> dict[str,
     Writes ``pages`` (audit), ``nodes``, ``edges``, ``missing_terms``, ``ingested`` and
     ``quarantine`` (undecodable pages with their bodies).
     """
-    # Decoding and extraction feed every table below: pin the payloads once.
-    payloads = session.pin(dumps.extract_payload(dumps.scan_dumps(pages)))
+    # What the bodies say feeds every table below: read them once.
+    read = session.pin(dumps.read_pages(pages))
+    payloads = read.filter("decode_ok")
     out = {
-        "pages": write_table(ingest.page_outcomes(pages, payloads), f"{base}/pages"),
+        "pages": write_table(ingest.page_outcomes(read), f"{base}/pages"),
         "nodes": write_table(parsing.parse_nodes(parsing.node_lines(payloads)), f"{base}/nodes"),
         "edges": write_table(parsing.parse_edges(parsing.edge_lines(payloads)), f"{base}/edges"),
-        "missing_terms": write_table(parsing.find_missing_terms(pages), f"{base}/missing_terms"),
-        "ingested": write_table(ingest.ingested_pairs(pages), f"{base}/ingested"),
+        "missing_terms": write_table(parsing.find_missing_terms(read), f"{base}/missing_terms"),
+        "ingested": write_table(ingest.ingested_pairs(read), f"{base}/ingested"),
     }
-    bad = dumps.scan_dumps(pages).filter(~F.col("decode_ok")).select("page_id")
+    bad = read.filter("not decode_ok").select("page_id")
     out["quarantine"] = write_table(pages.join(bad, "page_id", "left_semi"), f"{base}/quarantine")
     return out
 
@@ -99,19 +102,23 @@ def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages that cannot be ingested, with the reason; writes them with their raw bodies."""
     pages = t.dump_pages(spark, tables_dir)
-    outcomes = ingest.page_outcomes(pages).filter(F.col("outcome") != "parsed")
+    outcomes = ingest.page_outcomes(session.pin(dumps.read_pages(pages))).filter(F.col("outcome") != "parsed")
     held = outcomes.select("page_id", "term", "rel_id", "fetched_at", "http_status", F.col("outcome").alias("reason"))
     base = output_dir(spark, "page_quarantine")
+    held = write_table(held, f"{base}/reasons")
     write_table(pages.join(held.select("page_id", "reason"), "page_id"), f"{base}/pages")
     return held
 
 
-def refresh_missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the missing-term list and replace the stored one."""
+def refresh_missing_terms(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Recompute the missing-term list and put it in place of the one in ``store``.
+
+    ``store`` is the lasting folder of ``noema.plans.stored``; without it a fresh one is made.
+    """
     missing = ingest.refresh_missing_terms(
         t.empty_marks(spark, tables_dir), t.dump_pages(spark, tables_dir), t.terms(spark, tables_dir)
     )
-    return write_table(missing, f"{output_dir(spark, 'missing_terms')}/missing_terms")
+    return stored.replace_missing_terms(spark, store or output_dir(spark, "missing_terms"), missing)
 
 
 def pending_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,19 +129,15 @@ def pending_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.pending_dumps(nodes, cands, t.questions(spark, tables_dir), pages, missing)
 
 
-def _page_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    payloads = _payloads(spark, tables_dir)
-    return parsing.parse_nodes(parsing.node_lines(payloads)), parsing.parse_edges(parsing.edge_lines(payloads))
-
+def merge_pages_into_graph(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert what the pages say into the stored graph; returns the edges now stored.
 
-def merge_pages_into_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert page edges into the bulk edges; write the merged edges and upserted nodes."""
-    graph = load_graph(spark, tables_dir)
-    page_nodes, page_edges = _page_graph(spark, tables_dir)
-    known = ingest.known_nodes(t.terms(spark, tables_dir), page_nodes)
-    base = output_dir(spark, "merged_graph")
-    write_table(known, f"{base}/nodes")
-    return write_table(ingest.merge_page_edges(graph.edges, page_edges, known), f"{base}/edges")
+    ``store`` is the lasting folder of ``noema.plans.stored``: only pages it hasn't taken yet are read, and
+    every job on it sees the merged graph. Without it a fresh one is made from the bulk export.
+    """
+    store = store or output_dir(spark, "merged_graph")
+    stored.store_bulk_graph(spark, tables_dir, store)
+    return stored.merge_pages(spark, store, t.dump_pages(spark, tables_dir)).edges
 
 
 def _written_graph(spark: SparkSession, nodes: DataFrame, edges: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
@@ -176,17 +179,9 @@ def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     questions = t.questions(spark, tables_dir)
     nodes, cands = load_candidates(spark, tables_dir)
     old = inf.answer_questions(nodes, cands, questions)
-    graph = load_graph(spark, tables_dir)
-    page_nodes, page_edges = _page_graph(spark, tables_dir)
-    known = ingest.known_nodes(t.terms(spark, tables_dir), page_nodes)
-    merged = ingest.merge_page_edges(graph.edges, page_edges, known)
-    ids = known.select("eid")
-    edges = (
-        merged.join(ids.withColumnRenamed("eid", "node1"), "node1", "left_semi")
-        .join(ids.withColumnRenamed("eid", "node2"), "node2", "left_semi")
-        .select(*g.EDGE_COLUMNS)
-    )
-    new = inf.answer_questions(*_written_graph(spark, known, edges, "refreshed_graph"), questions)
+    store = output_dir(spark, "refreshed_graph")
+    stored.store_bulk_graph(spark, tables_dir, store)
+    new = inf.answer_questions(*stored.merge_new_pages(spark, store, t.dump_pages(spark, tables_dir), run=0), questions)
     o = old.select("qid", *[F.col(c).alias("old_" + c) for c in ("status", "proof", "via", "via_rank")])
     n = new.select("qid", *[F.col(c).alias("new_" + c) for c in ("status", "proof", "via", "via_rank")])
     same = None
@@ -199,12 +194,16 @@ def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def edge_weight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of every edge across the bulk snapshot and the page fetches; writes the history."""
-    graph = load_graph(spark, tables_dir)
-    obs = ingest.page_edge_observations(parsing.edge_lines(_payloads(spark, tables_dir)))
-    history = ingest.edge_weight_history(graph.edges, obs)
-    return write_table(history, f"{output_dir(spark, 'edge_history')}/history")
+def edge_weight_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Versions of every edge across the bulk snapshot and the page fetches.
+
+    New pages are merged into the history kept in ``store``, the lasting folder of ``noema.plans.stored``;
+    without it a fresh one is made from the bulk export.
+    """
+    store = store or output_dir(spark, "edge_history")
+    stored.store_bulk_graph(spark, tables_dir, store)
+    ingest_new_pages(spark, t.dump_pages(spark, tables_dir), f"{store}/pages")
+    return stored.edge_history(spark, store)
 
 
 # Text copies are ';'-separated with a header; every value is quoted so that spaces,

@@ -32,12 +32,17 @@ def raw_has_code(body: Column) -> Column:
     return F.coalesce(body.cast("string").rlike(CODE_OPEN), F.lit(False))
 
 
-def scan_dumps(pages: DataFrame) -> DataFrame:
+def code_flag(pages: DataFrame) -> Column:
+    """``raw_has_code`` of raw pages, or the flag that ``read_pages`` noted."""
+    return F.col("raw_code") if "raw_code" in pages.columns else raw_has_code(F.col("body"))
+
+
+def scan_dumps(pages: DataFrame, *kept: str) -> DataFrame:
     """Decode each page body with its declared charset.
 
     ``utf-8`` or a NULL charset mean UTF-8, ``ISO-8859-1`` means Latin-1 (names compared
     case-insensitively). ``decode_ok`` is false, and ``text`` NULL, when the bytes are not
-    valid in that charset. No character is replaced or normalized.
+    valid in that charset. No character is replaced or normalized. Columns named in ``kept`` stay.
     """
     cs = F.lower(F.coalesce(F.col("charset"), F.lit("utf-8")))
     as_utf8 = F.col("body").cast("string")
@@ -48,7 +53,7 @@ def scan_dumps(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id", "term", "rel_id", "direction", "fetched_at", "http_status",
         F.coalesce(latin | utf8_ok, F.lit(False)).alias("decode_ok"),
-        text.alias("text"),
+        text.alias("text"), *kept,
     )
 
 
@@ -64,14 +69,23 @@ def extract_payload(scanned: DataFrame) -> DataFrame:
     ``has_code`` is false (and ``payload`` NULL) when the page has no code element; an
     empty element gives an empty payload. A bare ``>`` outside a tag stays.
     """
-    ok = scanned.filter(F.col("decode_ok"))
+    return _with_payload(scanned.filter(F.col("decode_ok"))).drop("decode_ok")
+
+
+def _with_payload(scanned: DataFrame) -> DataFrame:
     has = F.col("text").rlike(CODE_ELEMENT)
     inner = F.regexp_extract(F.col("text"), CODE_ELEMENT, 1)
     payload = decode_entities(F.regexp_replace(inner, INNER_TAG, ""))
-    return ok.select(
-        "page_id", "term", "rel_id", "direction", "fetched_at", "http_status",
-        has.alias("has_code"), F.when(has, payload).alias("payload"),
-    )
+    return scanned.withColumns({"has_code": has, "payload": F.when(has, payload)}).drop("text")
+
+
+def read_pages(pages: DataFrame) -> DataFrame:
+    """All that ingesting needs of each page, in one pass over the bodies.
+
+    The columns of ``extract_payload`` for every page, with ``decode_ok`` and ``raw_code`` (``raw_has_code`` of the
+    body). Pages that don't decode have neither ``has_code`` nor ``payload``.
+    """
+    return _with_payload(scan_dumps(pages.withColumn("raw_code", raw_has_code(F.col("body"))), "raw_code"))
 
 
 # Saved dump files are laid out as <folder>/<term>/<rel>.html, where <rel> is a relation
