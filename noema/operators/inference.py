@@ -11,12 +11,12 @@ How the search scales
 ---------------------
 Questions are first reduced to distinct *problems* ``(A, H, R, B)``. For each problem the
 proving candidates are the intersection of A's H targets with the sources of R edges into
-nodes named B (plus B itself). The join always walks the smaller of the two sides: the
-out-degree of ``(A, H)`` or the in-degree of ``(R, B)``, both counted by partial
-aggregation. A hub term with a huge candidate list is therefore met from the side of B,
-and a popular B from the side of A; the other side is reached through an equi-join whose
-key holds both endpoints, so it never multiplies rows. Ranks come from ``rank_edges``,
-which splits hot candidate lists over many tasks.
+nodes named B (plus B itself). Both are picked out of the graph first, once for all problems
+(``search_edges``). The join always walks the smaller of the two sides: the out-degree of
+``(A, H)`` or the in-degree of ``(R, B)``. A hub term with a huge candidate list is
+therefore met from the side of B, and a popular B from the side of A; the other side is
+reached through an equi-join whose key holds both endpoints, so it never multiplies rows.
+Ranks come from ``rank_edges``, which splits very long candidate lists over many tasks.
 """
 
 from __future__ import annotations
@@ -112,20 +112,34 @@ def _candidate_rows(first_hop: DataFrame) -> DataFrame:
     )
 
 
+def search_edges(cands: DataFrame, problems: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that ``problems`` can need, written once: the H lists of their A, and the R edges into their B.
+
+    ``_a, _h, rid, node2, w, name2, rank`` and ``_r, _b, node2``, with ``node2`` the node in between.
+    """
+    known = cands.filter(F.col("type").isin(catalog.catalogue_ids()))
+    first = known.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), "rid", "node2", "w", "name2", "rank")
+    second = known.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), F.col("node1").alias("node2"))
+    return (
+        session.keep(first.join(problems.select("_a", "_h").distinct(), ["_a", "_h"], "left_semi")),
+        session.keep(second.join(problems.select("_r", "_b").distinct(), ["_r", "_b"], "left_semi")),
+    )
+
+
 def proving_candidates(
-    nodes: DataFrame, cands: DataFrame, problems: DataFrame, index: g.SearchIndex | None = None
+    nodes: DataFrame, edges: tuple[DataFrame, DataFrame], problems: DataFrame, index: g.SearchIndex | None = None
 ) -> DataFrame:
     """Every first-hop edge that proves its problem.
 
-    ``cands`` is the candidate table (``graph.candidate_table``). Columns: the problem
+    ``edges`` are the ``search_edges`` of the problems. Columns: the problem
     ``_a, _h, _r, _b``, then ``rid, node2, w, name2, rank, proof``. Each problem is
     searched from the side with fewer rows (see the module notes).
     """
-    en = cands
-    ix = index if index is not None else g.search_index(nodes, cands)
-    out_deg = ix.out_degree.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), F.col("out_n").alias("_out"))
-    in_deg = ix.in_degree.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), F.col("in_n").alias("_in"))
-    homonyms = ix.names.select(F.col("name").alias("_b"), F.col("homonyms").alias("_hom"))
+    first, into_b = edges
+    names = index.names if index is not None else g.name_index(nodes)
+    out_deg = first.groupBy("_a", "_h").agg(F.count(F.lit(1)).alias("_out"))
+    in_deg = into_b.groupBy("_r", "_b").agg(F.count(F.lit(1)).alias("_in"))
+    homonyms = names.select(F.col("name").alias("_b"), F.col("homonyms").alias("_hom"))
     sized = (
         problems.join(out_deg, ["_a", "_h"], "left")
         .join(in_deg, ["_r", "_b"], "left")
@@ -138,23 +152,15 @@ def proving_candidates(
     forward = sized.filter("_fwd").select(*PROBLEM)
     backward = sized.filter(~F.col("_fwd")).select(*PROBLEM)
 
-    first = en.select(
-        F.col("node1").alias("_a"), F.col("type").alias("_h"), "rid", "node2", "w", "name2", "rank"
-    )
-
     # From A: every H target, then keep those named B or holding an R edge into B.
     fwd_rows = _candidate_rows(forward.join(first, ["_a", "_h"]))
-    into_b = en.select(F.col("node1").alias("node2"), F.col("type").alias("_r"), F.col("name2").alias("_b"))
     fwd_proofs = fwd_rows.filter(F.col("proof") == "direct").unionByName(
         fwd_rows.filter(F.col("proof") == "two_hop").join(into_b, ["node2", "_r", "_b"], "left_semi")
     )
 
     # From B: nodes named B and sources of R edges into them, then A's H edges to those.
-    via_edge = backward.join(
-        en.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), F.col("node1").alias("node2")),
-        ["_r", "_b"],
-    )
-    via_name = backward.join(nodes.select(F.col("name").alias("_b"), F.col("eid").alias("node2")), "_b")
+    via_edge = backward.join(into_b, ["_r", "_b"]).select(*PROBLEM, "node2")
+    via_name = backward.join(nodes.select(F.col("name").alias("_b"), F.col("eid").alias("node2")), "_b").select(*PROBLEM, "node2")
     targets = via_edge.unionByName(via_name).distinct()
     bwd_proofs = _candidate_rows(targets.join(first, ["_a", "_h", "node2"]))
 
@@ -218,7 +224,7 @@ def answer_questions(
     problems = problems_of(prepared)
 
     if max_candidates is None:
-        proofs = proving_candidates(nodes, cands, problems, index)
+        proofs = proving_candidates(nodes, search_edges(cands, problems), problems, index)
         overflow = None
     else:
         proofs = capped_candidates(cands, problems, max_candidates)
@@ -268,10 +274,9 @@ def all_proofs(nodes: DataFrame, cands: DataFrame, questions: DataFrame) -> Data
     """
     prepared = prepare_questions(nodes, questions)
     problems = problems_of(prepared)
-    proofs = session.pin(proving_candidates(nodes, cands, problems).distinct())
-    second = cands.select(F.col("node1").alias("node2"), F.col("type").alias("_r"), F.col("name2").alias("_b"))
-    asked_for = proofs.select("node2", "_r", "_b").distinct()
-    support = second.join(asked_for, ["node2", "_r", "_b"], "left_semi").groupBy("node2", "_r", "_b").agg(F.count(F.lit(1)).alias("support"))
+    edges = search_edges(cands, problems)
+    proofs = proving_candidates(nodes, edges, problems).distinct()
+    support = edges[1].groupBy("node2", "_r", "_b").agg(F.count(F.lit(1)).alias("support"))
     per_problem = proofs.join(support, ["node2", "_r", "_b"], "left")
     asked = prepared.filter(F.col("_a").isNotNull() & F.col("_dst").isNotNull()).select(
         "qid", "_a", "_h", F.col("rel_id").alias("_r"), F.col("_dst").alias("_b")

@@ -148,7 +148,7 @@ def homonym_answers(nodes: DataFrame, cands: DataFrame, questions: DataFrame) ->
         .select("qid", "_a", "_h", F.col("rel_id").alias("_r"), F.col("term_b").alias("_b"))
     )
     problems = per_node.filter(F.col("_b").isNotNull()).select(*inf.PROBLEM).distinct()
-    best = inf.best_proofs(inf.proving_candidates(nodes, cands, problems))
+    best = inf.best_proofs(inf.proving_candidates(nodes, inf.search_edges(cands, problems), problems))
     answered = per_node.join(best, inf.PROBLEM, "left").select(
         "qid", F.col("_a").alias("eid"),
         F.when(F.col("via_rid").isNotNull(), F.lit(catalog.YES)).otherwise(F.lit(catalog.NO)).alias("status"),
@@ -167,14 +167,13 @@ def question_hub_load(nodes: DataFrame, cands: DataFrame, questions: DataFrame)
     read when each search walks the smaller of A's list and B's in-list).
     """
     prepared = _valid_resolved(nodes, questions)
-    ix = g.search_index(nodes, cands)
     searches = prepared.filter(F.col("_dst").isNotNull()).select(
         "_a", "_h", F.col("rel_id").alias("_r"), F.col("_dst").alias("_b")
     ).distinct()
     sized = (
-        searches.join(ix.out_degree.select(F.col("node1").alias("_a"), F.col("type").alias("_h"), "out_n"), ["_a", "_h"], "left")
-        .join(ix.in_degree.select(F.col("type").alias("_r"), F.col("name2").alias("_b"), "in_n"), ["_r", "_b"], "left")
-        .join(ix.names.select(F.col("name").alias("_b"), "homonyms"), "_b", "left")
+        searches.join(g.out_degree(cands).select(F.col("node1").alias("_a"), F.col("type").alias("_h"), "out_n"), ["_a", "_h"], "left")
+        .join(g.in_degree(cands).select(F.col("type").alias("_r"), F.col("name2").alias("_b"), "in_n"), ["_r", "_b"], "left")
+        .join(g.name_index(nodes).select(F.col("name").alias("_b"), "homonyms"), "_b", "left")
         .select(
             "_a",
             F.coalesce("out_n", F.lit(0)).alias("_out"),
