@@ -63,12 +63,21 @@ def _places(texts: DataFrame) -> DataFrame:
     return pieces.withColumn("start", F.sum(F.col("gap") + F.length("value")).over(so_far) - F.length("value") + 1).drop("gap")
 
 
-def _in_words(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """``text_key, n, known``: how many letters of each candidate belong to words that at least ``USES`` texts use."""
-    words = texts.select("text_key", F.explode(F.regexp_extract_all(F.lower(F.array_join("between", " ")), F.lit(r"[a-z]{4,}"), F.lit(0))).alias("word"))
-    dictionary = words.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("uses")).filter(F.col("uses") >= USES)
-    runs = places.select("text_key", "n", F.explode(F.regexp_extract_all(
-        F.lower(F.regexp_replace("value", "(?<=[a-z])(?=[A-Z])", " ")), F.lit(r"[a-z]{4,}"), F.lit(0))).alias("word"))
+def _in_words(places: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``text_key, n, known``: how many letters of each candidate belong to words that at least ``USES`` texts use.
+
+    All different texts of ``docs`` count, with and without candidates; what lies in a candidate is no use of a word.
+    """
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]{4,}"), F.lit(0))
+
+    runs = places.select("text_key", "n", F.explode(words(F.regexp_replace("value", "(?<=[a-z])(?=[A-Z])", " "))).alias("word"))
+    asked = session.pin(runs.select("word").distinct())
+    text = F.col("text").cast("string")
+    whole = docs.select(F.unhex(F.sha2(text, 256)).alias("text_key"), F.explode(F.array_distinct(words(text))).alias("word")).join(asked, "word", "left_semi")
+    cut = texts.select("text_key", F.explode(F.array_distinct(words(F.array_join("between", " ")))).alias("word")).join(asked, "word", "left_semi")
+    uses = whole.join(texts.select("text_key"), "text_key", "left_anti").select("text_key", "word").unionByName(cut.select("text_key", "word")).distinct()
+    dictionary = uses.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).filter(F.col("uses") >= USES)
     return runs.join(dictionary, "word", "left_semi").groupBy("text_key", "n").agg(F.sum(F.length("word")).alias("known"))
 
 
@@ -80,7 +89,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     texts = session.pin(_texts(docs))
     places = session.pin(_places(texts))
-    found = places.join(_in_words(places, texts), ["text_key", "n"], "left")
+    found = places.join(_in_words(places, texts, docs), ["text_key", "n"], "left")
     size = F.length("value").cast("double")
     found = found.select(
         "text_key", "start", "value", size.alias("length"),

@@ -78,3 +78,11 @@ def test_values_of_any_form_after_a_credential_name(spark):
         assert cases[r.row.doc_id][0][r.start - 1 :].startswith(r.value)
         got.setdefault(r.row.doc_id, []).append(r.value)
     assert [got.get(i, []) for i in range(len(cases))] == [values for _, values in cases]
+
+
+def test_words_are_counted_in_texts_without_candidates_too(spark):
+    """Made-up texts; the value is a made-up password."""
+    texts = ["the harbour is open", "a harbour, closed", "no harbour", "no harbour", "password = harbour!", "secret = lantern!", "one lantern"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    got = {r.value: r.dictionary for r in candidates(docs).collect()}
+    assert got == {"harbour!": 7 / 8, "lantern!": 0.0}
