@@ -35,6 +35,17 @@ def test_similar_terms_at_the_limits(spark):
     assert {(r.eid_a, r.eid_b) for r in got if r.synonyms} == {(1, 2)}
 
 
+def test_nodes_that_only_share_a_popular_fact_are_not_compared(spark):
+    """Each of 60 nodes has 5 of 40 popular facts, so most pairs share one fact at most."""
+    sets = {n: {(n * k + k * k) % 40 for k in (1, 3, 7, 11, 19)} for n in range(60)}
+    facts = spark.createDataFrame([(n, f) for n, fs in sets.items() for f in fs], "eid long, fact long")
+    pairs = {(r.eid_a, r.eid_b) for r in similar.likely_pairs(facts, 3, 0.3).collect()}
+    shared = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b}
+    alike = {p for p, n in shared.items() if n >= 3 and 10 * n >= 3 * len(sets[p[0]] | sets[p[1]])}
+    assert alike <= pairs
+    assert len(pairs - alike) * 5 < sum(n in (1, 2) for n in shared.values())
+
+
 @pytest.mark.parametrize("copy", COPIES)
 def test_term_importance(spark, copy):
     d = tables(copy)
