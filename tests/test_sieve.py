@@ -1,10 +1,19 @@
 """Searches read only the part of the graph that their questions can need."""
 
+import pytest
+
 from noema.operators import inference as inf
 from noema.operators.sieve import sift
+from noema.plans import common, graph, inference
+from noema.sources import tables as t
 
 QUESTIONS = "qid long, term_a string, relation string, term_b string, mode int"
 
+JOBS = [
+    inference.infer_transitive,
+    graph.homonym_answers,
+]
+
 
 def test_sift_keeps_every_match_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("id", "id % 7 as kind", "string(id) as name")
@@ -23,3 +32,27 @@ def test_asked_links_hold_whole_lists_of_all_namesakes(spark):
     kept = {r.rid for r in inf.asked_links(links, nodes, questions).collect()}
     needed = {r.rid for r in links.filter("node1 in (1, 2) and type = 6 or node1 = 51 and type = 8 or node2 = 3 and type = 9").collect()}
     assert needed <= kept and 5000 in kept and len(kept) < len(needed) + 20
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_ranks_only_what_its_questions_need(spark, tmp_path, monkeypatch, job):
+    """One question about a graph of 2,000 links needs a few of them."""
+    tables = {
+        "terms": [(n, f"x{n // 2}", 1, n, None) for n in range(2000)],
+        "links": [(n, n, (n + 7) % 2000, 6 if n % 2 else 8, n) for n in range(2000)],
+        "questions": [(1, "x50", "r_isa", "x54", mode, None, None) for mode in (1, 2, 3)],
+        "dump_pages": [],
+    }
+    for name, rows in tables.items():
+        schema = ", ".join(f"{c} {t.TYPES[name][c]}" for c in t.COLUMNS[name])
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes, write = [], common.write_table
+
+    def counted(df, path, *args, **kwargs):
+        written = write(df, path, *args, **kwargs)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(common, "write_table", counted)
+    job(spark, str(tmp_path))
+    assert 0 < sizes[0] < 50
