@@ -4,7 +4,7 @@ import pytest
 
 from noema.operators import inference as inf
 from noema.operators.sieve import sift
-from noema.plans import common, graph, inference
+from noema.plans import common, graph, inference, ingest
 from noema.sources import tables as t
 
 QUESTIONS = "qid long, term_a string, relation string, term_b string, mode int"
@@ -12,6 +12,7 @@ QUESTIONS = "qid long, term_a string, relation string, term_b string, mode int"
 JOBS = [
     inference.infer_transitive,
     graph.homonym_answers,
+    ingest.answer_changes,
 ]
 
 
