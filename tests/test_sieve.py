@@ -13,6 +13,7 @@ JOBS = [
     inference.infer_transitive,
     graph.homonym_answers,
     ingest.answer_changes,
+    inference.all_proofs,
 ]
 
 
