@@ -14,6 +14,7 @@ JOBS = [
     graph.homonym_answers,
     ingest.answer_changes,
     inference.all_proofs,
+    inference.answer_questions_min_weight,
 ]
 
 
