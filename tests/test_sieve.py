@@ -15,6 +15,7 @@ JOBS = [
     ingest.answer_changes,
     inference.all_proofs,
     inference.answer_questions_min_weight,
+    inference.answer_questions_capped,
 ]
 
 
