@@ -16,6 +16,7 @@ JOBS = [
     inference.all_proofs,
     inference.answer_questions_min_weight,
     inference.answer_questions_capped,
+    inference.infer_part_inverted,
 ]
 
 
