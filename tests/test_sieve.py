@@ -17,6 +17,7 @@ JOBS = [
     inference.answer_questions_min_weight,
     inference.answer_questions_capped,
     inference.infer_part_inverted,
+    graph.candidate_fanout,
 ]
 
 
