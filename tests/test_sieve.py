@@ -18,6 +18,7 @@ JOBS = [
     inference.answer_questions_capped,
     inference.infer_part_inverted,
     graph.candidate_fanout,
+    inference.explain_answers,
 ]
 
 
