@@ -19,6 +19,7 @@ JOBS = [
     inference.infer_part_inverted,
     graph.candidate_fanout,
     inference.explain_answers,
+    graph.question_status_summary,
 ]
 
 
