@@ -20,6 +20,7 @@ JOBS = [
     graph.candidate_fanout,
     inference.explain_answers,
     graph.question_status_summary,
+    inference.infer_inductive,
 ]
 
 
