@@ -21,6 +21,7 @@ JOBS = [
     inference.explain_answers,
     graph.question_status_summary,
     inference.infer_inductive,
+    inference.infer_deductive,
 ]
 
 
