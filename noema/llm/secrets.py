@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noema import session
+from noema.operators.sieve import sift
 
 _NAMES = r"token|secret|passw(?:or)?d|passwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
 CREDENTIAL = rf"(?i)({_NAMES})"
@@ -74,10 +75,16 @@ def _in_words(places: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame
     runs = places.select("text_key", "n", F.explode(words(F.regexp_replace("value", "(?<=[a-z])(?=[A-Z])", " "))).alias("word"))
     asked = session.pin(runs.select("word").distinct())
     text = F.col("text").cast("string")
-    whole = docs.select(F.unhex(F.sha2(text, 256)).alias("text_key"), F.explode(F.array_distinct(words(text))).alias("word")).join(asked, "word", "left_semi")
-    cut = texts.select("text_key", F.explode(F.array_distinct(words(F.array_join("between", " ")))).alias("word")).join(asked, "word", "left_semi")
-    uses = whole.join(texts.select("text_key"), "text_key", "left_anti").select("text_key", "word").unionByName(cut.select("text_key", "word")).distinct()
-    dictionary = uses.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).filter(F.col("uses") >= USES)
+    whole = docs.filter(text.isNotNull()).select(F.unhex(F.sha2(text, 256)).alias("text_key"), text.alias("text"))
+    # Every row counts where it is read, which leaves few words to bring together. What is too much is taken off again: all
+    # but one of equal texts, and all texts with candidates, since only what lies between their candidates counts.
+    surplus = whole.groupBy("text_key").agg(F.count(F.lit(1)).alias("rows")).join(texts.select("text_key", F.lit(1).alias("kept")), "text_key", "left")
+    surplus = surplus.select("text_key", (F.coalesce(F.col("kept"), F.lit(0)) + F.col("rows") - 1).alias("rows")).filter("rows > 0")
+    repeated = sift(whole, surplus.select("text_key")).dropDuplicates(["text_key"]).join(surplus, "text_key")
+    counted = whole.select(F.lit(1).cast("long").alias("rows"), "text").unionByName(repeated.select((-F.col("rows")).alias("rows"), "text"))
+    counted = counted.unionByName(texts.select(F.lit(1).cast("long").alias("rows"), F.array_join("between", " ").alias("text")))
+    used = sift(counted.select("rows", F.explode(F.array_distinct(words(F.col("text")))).alias("word")), asked)
+    dictionary = used.groupBy("word").agg(F.sum("rows").alias("uses")).filter(F.col("uses") >= USES)
     return runs.join(dictionary, "word", "left_semi").groupBy("text_key", "n").agg(F.sum(F.length("word")).alias("known"))
 
 

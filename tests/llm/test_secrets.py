@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -86,3 +87,12 @@ def test_words_are_counted_in_texts_without_candidates_too(spark):
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
     got = {r.value: r.dictionary for r in candidates(docs).collect()}
     assert got == {"harbour!": 7 / 8, "lantern!": 0.0}
+
+
+def test_copies_of_a_text_use_its_words_once(spark):
+    """Made-up texts; the values are made-up passwords. Words are counted without sending each text's own between tasks."""
+    texts = ["old harbour"] * 6 + ["harbour"] + ["new lantern"] * 2 + ["lantern"] * 3 + ["a lantern", "password = harbour!", "secret = lantern!"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    found = candidates(docs)
+    assert {r.value: r.dictionary for r in found.collect()} == {"harbour!": 0.0, "lantern!": 7 / 8}
+    assert not re.search(r"hashpartitioning\(text_key#\d+, word#\d+", found._jdf.queryExecution().executedPlan().toString())
