@@ -3,6 +3,7 @@
 import pytest
 
 from noema.operators import inference as inf
+from noema.operators import quality
 from noema.operators.sieve import sift
 from noema.plans import common, graph, inference, ingest
 from noema.sources import tables as t
@@ -66,3 +67,15 @@ def test_job_ranks_only_what_its_questions_need(spark, tmp_path, monkeypatch, jo
     monkeypatch.setattr(common, "write_table", counted)
     job(spark, str(tmp_path))
     assert 0 < sizes[0] < 50
+
+
+def test_contradictions_are_sought_among_disputed_links(spark, tmp_path, monkeypatch):
+    links = [(n, n, n + 1, 6, 5) for n in range(1990)] + [(3000, 7, 8, 6, -5), (3001, 9, 10, 5, 1), (3002, 9, 10, 7, 2), (3003, 11, 12, 7, -1)]
+    for name, rows in {"terms": [(n, f"x{n}", 1, n, None) for n in range(2000)], "links": links}.items():
+        schema = ", ".join(f"{c} {t.TYPES[name][c]}" for c in t.COLUMNS[name])
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes, find = [], quality.contradictions
+    monkeypatch.setattr(quality, "contradictions", lambda edges: sizes.append(edges.count()) or find(edges))
+    found = {(r.kind, r.node1, r.node2, r.type, r.rids, r.min_w, r.max_w) for r in graph.contradictions(spark, str(tmp_path)).collect()}
+    assert found == {("sign", 7, 8, 6, 2, -5, 5), ("syn_anto", 9, 10, None, 2, 1, 2)}
+    assert sizes[0] < 50
