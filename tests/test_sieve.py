@@ -3,7 +3,7 @@
 import pytest
 
 from noema.operators import inference as inf
-from noema.operators import quality
+from noema.operators import lookups, quality
 from noema.operators.sieve import sift
 from noema.plans import common, graph, inference, ingest
 from noema.sources import tables as t
@@ -79,3 +79,20 @@ def test_contradictions_are_sought_among_disputed_links(spark, tmp_path, monkeyp
     found = {(r.kind, r.node1, r.node2, r.type, r.rids, r.min_w, r.max_w) for r in graph.contradictions(spark, str(tmp_path)).collect()}
     assert found == {("sign", 7, 8, 6, 2, -5, 5), ("syn_anto", 9, 10, None, 2, 1, 2)}
     assert sizes[0] < 50
+
+
+def test_sense_questions_read_only_the_links_they_need(spark, tmp_path, monkeypatch):
+    """The first question is answered as typed, the second only by label."""
+    tables = {
+        "terms": [(1, "x>3", 1, 1, None), (2, "x>3 ", 1, 1, None), (3, "fruit", 1, 1, None), *[(n, f"y{n}", 1, n, None) for n in range(10, 2000)]],
+        "links": [(1, 1, 20, 6, 1), (2, 20, 30, 9, 1), *[(n, n, n + 1, 6, n) for n in range(10, 1999)]],
+        "questions": [(1, "x>3", "r_has_part", "y30", 1, None, None), (2, "x>3  ", "r_has_part", "y30", 1, None, None), (3, "y40", "r_isa", "y41", 1, None, None)],
+    }
+    for name, rows in tables.items():
+        schema = ", ".join(f"{c} {t.TYPES[name][c]}" for c in t.COLUMNS[name])
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes, answer = [], lookups.sense_questions
+    monkeypatch.setattr(lookups, "sense_questions", lambda nodes, cands, asked: sizes.append(cands.count()) or answer(nodes, cands, asked))
+    found = {(r.qid, r.typed_status == "yes", r.label_status, r.blocked) for r in inference.sense_questions(spark, str(tmp_path)).collect()}
+    assert found == {(1, True, "yes", False), (2, False, "yes", True)}
+    assert 0 < sizes[0] < 50
