@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noema import session
+
 # Values, from 64 hexadecimal digits ``h`` that differ from row to row.
 VALUES = {
     "hex": "substr(h, 1, 40)", "hex32": "substr(h, 1, 32)", "base64": "base64(unhex(substr(h, 1, 60)))",
@@ -53,4 +55,5 @@ def made_up_findings(spark: SparkSession, per_form: int = 600) -> DataFrame:
     value = F.coalesce(*[F.when(F.col("kind") == kind, F.expr(made)) for kind, made in VALUES.items()])
     is_secret = F.get(F.array(*[F.lit(form[3]) for form in FORMS]), F.col("form").cast("int"))
     text = F.replace(F.replace("text", F.lit("{w1}"), F.col("w1")), F.lit("{w2}"), F.col("w2"))
-    return rows.select(F.replace(text, F.lit("{}"), value).alias("text"), "path", F.when(is_secret, value).alias("secret"))
+    # Worked out here, since Spark would copy these long expressions into every plan that reads the rows.
+    return session.pin(rows.select(F.replace(text, F.lit("{}"), value).alias("text"), "path", F.when(is_secret, value).alias("secret")))

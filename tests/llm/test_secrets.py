@@ -96,3 +96,9 @@ def test_copies_of_a_text_use_its_words_once(spark):
     found = candidates(docs)
     assert {r.value: r.dictionary for r in found.collect()} == {"harbour!": 0.0, "lantern!": 7 / 8}
     assert not re.search(r"hashpartitioning\(text_key#\d+, word#\d+", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_made_up_findings_leave_no_long_expressions_behind(spark):
+    """Plans that read them several times would otherwise fill the memory of the process that makes the plans."""
+    plan = made_up_findings(spark, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" not in plan and len(plan) < 1_000
