@@ -151,9 +151,14 @@ def matcher(terms: dict[str, float]) -> Callable[[str], list[float]]:
             known.clear()
         words, hits = [], []
         for joined in _JOINED.findall(text.lower()):
-            found = known.get(joined)
+            found = known.get(joined, False)
+            if found is False:
+                found = lexicon.look_up_joined(joined)
+                # Most are single words without a match. They are remembered as None, which takes no memory of its own.
+                found = known[joined] = found if found[1] or len(found[0]) > 1 else None
             if found is None:
-                found = known[joined] = lexicon.look_up_joined(joined)
+                words.append(joined)
+                continue
             if found[1]:
                 hits += [(len(words) + n, weight, edits) for n, weight, edits in found[1]]
             words += found[0]
