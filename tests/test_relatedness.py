@@ -1,6 +1,7 @@
 """Similar and important terms, strongest chains and the skeleton of the taxonomy, each against a plain statement."""
 
 import heapq
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 
 from compare import assert_same
 from folders import tables
-from noema.operators import similar, taxonomy
+from noema import session
+from noema.operators import importance, similar, taxonomy
 from noema.plans import mining, reach
 from test_reach import bfs, graph, questions
 
@@ -142,3 +144,28 @@ def test_skeleton_of_long_chains_and_cycles(spark):
     got = {tuple(r) for r in taxonomy.taxonomy_skeleton(df).collect()}
     assert got == skeleton(edges) == {(n, n + 1, 1) for n in range(12)} | {(20, 0, 2)}
     assert taxonomy.taxonomy_skeleton(df.limit(0)).count() == 0
+
+
+def test_term_importance_sends_no_arcs_between_steps(spark, monkeypatch):
+    """A short chain of nodes with short cuts; without broadcasts, as for graphs that are too large for them."""
+    nodes = spark.createDataFrame([(n, f"n{n}") for n in range(5)], "eid long, name string")
+    links = [(n, n + k, k) for n in range(5) for k in (1, 2) if n + k < 5]
+    edges = spark.createDataFrame([(i, a, b, 6, w) for i, (a, b, w) in enumerate(links)], "rid long, node1 long, node2 long, type int, w int")
+    asked = spark.createDataFrame([(1, "n0", "r_isa", "n4", 1)], "qid long, term_a string, relation string, term_b string, mode int")
+    plans, pin = [], session.pin
+
+    def watched(df):
+        pinned = pin(df)
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return pinned
+
+    monkeypatch.setattr(session, "pin", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = importance.term_importance(nodes, edges, asked).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    steps = [plan for columns, plan in plans if "round" in columns]
+    assert steps and not any(re.search(r"hashpartitioning\(node1#\d+L, \d+\), ENSURE_REQUIREMENTS", plan) for plan in steps)
+    assert len(got) == 5 and abs(sum(r.score for r in got) - 1) < 1e-9
